@@ -71,11 +71,9 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) + 0.0
+        return "NaN" if math.isnan(v) else v + 0.0
     if isinstance(v, decimal.Decimal):
-        return _norm(float(v))
+        return float(v)
     if isinstance(v, datetime.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=datetime.timezone.utc)
@@ -89,8 +87,27 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return ("f", round(v, 4))
+    if isinstance(v, tuple):
+        return ("t", tuple(_sort_key(x) for x in v))
+    return (type(v).__name__, v if v is not None else "")
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, int) and isinstance(b, float) or isinstance(a, float) and isinstance(b, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def rows_of(records: list[dict], cols: list[str]) -> list[tuple]:
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in records), key=repr)
+    rows = [tuple(_norm(r[c]) for c in cols) for r in records]
+    return sorted(rows, key=lambda row: repr(tuple(_sort_key(x) for x in row)))
 
 
 def assert_same_rows(spark_df, expected: list[dict], cols: list[str] | None = None) -> None:
@@ -99,4 +116,4 @@ def assert_same_rows(spark_df, expected: list[dict], cols: list[str] | None = No
     a, b = rows_of(got, cols), rows_of(expected, cols)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+        assert _close(x, y), f"{x} != {y}"
