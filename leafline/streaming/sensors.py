@@ -1,0 +1,91 @@
+"""Streaming forms of the sensor jobs.
+
+Packets arrive as Parquet files in a folder.  The ingest stream stages each
+micro-batch's first arrivals under a folder named by the batch id, written
+in overwrite mode: a micro-batch replayed after a failure rewrites the same
+folder, so the sink is idempotent and a restart from the checkpoint neither
+loses nor doubles rows.  Readers consolidate the staged batches with the
+same first-arrival rule as the batch job, so late packets and copies that
+land in different micro-batches resolve exactly as over the whole input.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from leafline.functions.vocab import SENSOR_FIELDS
+from leafline.operators import sensors
+from leafline.sources.tables import SCHEMAS
+
+
+def packet_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """Packets as a file stream with the declared schema."""
+    reader = spark.readStream.schema(SCHEMAS["sensor_packets"])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(source_dir)
+
+
+def _stage_batch(out_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        firsts = sensors.parse_payloads(sensors.first_arrivals(batch))
+        target = os.path.join(out_dir, "staged", f"batch={batch_id}")
+        firsts.write.mode("overwrite").parquet(target)
+
+    return write
+
+
+def start_ingest(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Start the packet ingest stream; each micro-batch is staged idempotently."""
+    writer = packet_stream(spark, source_dir, max_files).writeStream.foreachBatch(_stage_batch(out_dir)).option(
+        "checkpointLocation", checkpoint_dir
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    return writer.start()
+
+
+def _staged(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(out_dir, "staged"))
+
+
+def _consolidated(spark: SparkSession, out_dir: str) -> DataFrame:
+    staged = _staged(spark, out_dir)
+    cols = ["device_ts", "received_at", "parsed", "payload", *SENSOR_FIELDS, "fw"]
+    return staged.groupBy("tray_id", "seq").agg(
+        F.min_by(F.struct(*cols), F.col("received_at")).alias("_r")
+    ).select("tray_id", "seq", *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def readings_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Validated readings from everything the stream has staged so far."""
+    firsts = _consolidated(spark, out_dir)
+    return sensors.validate(firsts.where("parsed")).select(*sensors.PACKET_KEYS, *SENSOR_FIELDS, "fw")
+
+
+def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Staged packets whose payload is not a JSON object."""
+    return _consolidated(spark, out_dir).where(~F.col("parsed")).select("tray_id", "seq", "payload")
+
+
+def start_latest_state(
+    spark: SparkSession, readings_dir: str, query_name: str, checkpoint_dir: str
+) -> StreamingQuery:
+    """Maintain each tray's newest reading in update mode (an in-memory table).
+
+    ``max_by`` over (device_ts, seq) is a streaming aggregation, so a late
+    packet replaces a tray's row only when it is newer by that order.
+    """
+    schema = spark.read.parquet(readings_dir).schema
+    stream = spark.readStream.schema(schema).parquet(readings_dir)
+    latest = sensors.latest_reading(stream)
+    return (
+        latest.writeStream.outputMode("update").format("memory").queryName(query_name)
+        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    )
