@@ -192,7 +192,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFra
             out += [np.unique(x).view(np.int64) for x in np.split(hashes, np.cumsum(counts)[:-1])]
         return pd.Series(out, dtype=object)
 
-    wanted = docs.join(placed, "id").select("component", "blocks", "block", "id", "copies", shingles("text").alias("shingles"))
+    wanted = docs.join(placed, "id").select("component", "blocks", "block", "id", "copies", shingles("text").alias("shingles")).dropDuplicates(["id"])
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     cells = wanted.select("*", other).groupBy("component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).agg(
         F.collect_list(F.struct("id", "block", "copies", "shingles")).alias("rows"))
@@ -202,7 +202,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFra
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", runs: int = RUNS, small: int = SMALL_BUCKET) -> DataFrame:
     """The class and links of every document: (key, class_id, n_links).
 
-    ``key`` must be a unique integer.  ``class_id`` is the smallest key among the
+    ``key`` is a unique integer; repeated rows count as copies, and a row without
+    a key belongs to the class of its copies, if any.  ``class_id`` is the smallest key among the
     documents connected by links; ``n_links`` counts the other documents that are
     at least 80 % alike, copies included.  Texts of fewer than five words are
     one shingle; texts without words, null ones included, are linked only if equal.
@@ -218,7 +219,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", ru
     digest = F.when(F.col("e.size") > 0, F.col("e.digest")).otherwise(F.unhex(F.md5(F.col("text").cast("binary"))))
     embedded = saved(rows.withColumn("e", embed("text")).select("id", F.col("e.size").alias("size"), digest.alias("digest"), F.col("e.tokens").alias("tokens")))
     copies = saved(embedded.groupBy("digest", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))
-    sets = saved(embedded.filter("size > 0").select("id", "size", "tokens").join(copies.select(F.col("first").alias("id"), "copies"), "id"))
+    sets = saved(embedded.filter("size > 0").select("id", "size", "tokens").join(copies.select(F.col("first").alias("id"), "copies"), "id").dropDuplicates(["id"]))
     groups = components(candidate_links(sets, runs, small))
     exact = saved(similar_sets(rows, sets, groups))
     linked = components(exact.select(F.col("id").alias("a"), F.col("lead").alias("b")))
