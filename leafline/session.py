@@ -64,7 +64,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
-    root = checkpoint_root(spark).rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "leafline", job, uuid.uuid4().hex)
+    return os.path.join(checkpoint_root(spark).rstrip("/"), "leafline", job, uuid.uuid4().hex)
