@@ -37,6 +37,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _BLOCKS = frozenset(
     "address article aside button blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head "
     "header hr html legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead title tr ul".split())
+# Elements that part a page, rather than a text.
+_DIVISIONS = frozenset(("", "html", "body", "div", "section", "td"))
 # Elements that end an open paragraph, list item or cell when they start.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 # Elements, and words of class, id and role names, that hold no article text.
@@ -178,8 +180,8 @@ def article_place(wrapper: Part) -> tuple[str, ...]:
     """The path of the element that holds the article.
 
     An article or main element decides, the one with most text if there are
-    several.  Else it is the deepest element that holds most of the text that
-    changes from page to page.
+    several.  Else it is the deepest division of the page that holds most of the
+    text that changes from page to page.
     """
     marked: list[tuple[int, tuple[str, ...]]] = []
 
@@ -192,7 +194,8 @@ def article_place(wrapper: Part) -> tuple[str, ...]:
         name, _, names = part.label.partition(" ")
         if name in ("article", "main") or "main" in names.split() or "article" in names.split():
             marked.append((_chars(part), path))
-        weights[path] = max(weights.get(path, 0), total)
+        if name in _DIVISIONS:
+            weights[path] = max(weights.get(path, 0), total)
         return total
 
     weights: dict[tuple[str, ...], int] = {}

@@ -16,7 +16,7 @@ from leafline.operators.ordering import rank_within_groups
 
 SHARDS = 40
 PASSES = 3
-_SIGN = 1 << 63
+_QUARTER = 1 << 62
 
 
 def _unit(*columns: str | Column) -> Column:
@@ -72,15 +72,20 @@ def place(docs: DataFrame, key: str = "doc_id", group: str = "group", shards: in
     total = docs.count()
     room = max(1.0, total / shards)
     sizes = docs.filter(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    pieces = F.ceil(2 * F.col("n") / room)
+    link = F.xxhash64(group, F.pmod(F.xxhash64("id"), pieces))
     linked = docs.select(F.col(key).alias("id"), group).join(sizes, group).select(
-        "id", F.xxhash64(group, F.pmod(F.xxhash64("id"), F.ceil(2 * F.col("n") / room))).alias("link"), start_of("id", shards).alias("shard"))
+        "id", start_of("id", shards).alias("shard"),
+        # An odd link is a piece of a group that no shard can hold well.
+        F.when(pieces > 1, link.bitwiseOR(F.lit(1))).otherwise(link.bitwiseAND(F.lit(-2))).alias("link"))
     moved = propagate(saved(linked), shards, room).select(F.col("id").alias(key), F.col("shard").alias("_moved"), "link")
-    # Linked rows come first in their shard, so that a full shard gives up rows on their own.
-    low = F.xxhash64(F.coalesce("link", key)).bitwiseAND(F.lit(_SIGN - 1))
+    # A full shard gives up rows on their own first, then those of groups that are cut anyway.
+    low = F.xxhash64(F.coalesce("link", key)).bitwiseAND(F.lit(_QUARTER - 1))
+    whole = F.col("link").bitwiseAND(F.lit(1)) == 0
     ranked = rank_within_groups(
         docs.join(moved, key, "left").withColumns({
             "_from": F.coalesce("_moved", start_of(key, shards)),
-            "_order": F.when(F.col("link").isNotNull(), low - F.lit(_SIGN - 1)).otherwise(low),
+            "_order": F.when(F.col("link").isNull(), low).when(whole, low - F.lit(2 * _QUARTER - 1)).otherwise(low - F.lit(_QUARTER)),
         }), ["_from"], "_order", key, "_rank")
     ranked = saved(ranked.drop("_moved", "link", "_order"))
     held = {r["_from"]: r["count"] for r in ranked.groupBy("_from").count().collect()}

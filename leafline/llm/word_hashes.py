@@ -106,7 +106,7 @@ def shingles_of(words: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
         if m <= 0:
             break
         part = mixed(words.hashes[k:] + np.uint64(k))
-        out[:m] = out[:m] * _POWER + np.where(at[:m] + k < ends[:m], part, np.uint64(0))
+        out[:m] = np.where(at[:m] + k < ends[:m], out[:m] * _POWER + part, out[:m])
     firsts = ends - np.repeat(counts, counts)
     keep = (at + width <= ends) | (at == firsts) & (ends - firsts < width)
     return mixed(out[keep]), np.where(counts == 0, 0, np.maximum(counts - width + 1, 1))
