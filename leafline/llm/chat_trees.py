@@ -63,6 +63,7 @@ def best_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     )
     for k in range(len(steps) - 2, -1, -1):
         jump = steps[k].filter(F.col("up").isNotNull()).select("tree", "node", "up")
+        chosen = saved(chosen)  # used twice in each step, so its plan would double
         chosen = chosen.unionByName(chosen.join(jump, ["tree", "node"]).select(
             "tree", "branch", F.col("up").alias("node"), (F.col("place") - 2**k).alias("place")))
     return chosen
