@@ -49,10 +49,10 @@ def best_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     limit, steps = step.count(), [step]
     while 2 ** len(steps) <= 2 * limit and step.filter(F.col("up").isNotNull()).limit(1).count():
         above = step.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("size").alias("rest"))
-        step = saved(step.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"),
-            (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"), (F.col("size") + F.coalesce("rest", F.lit(0))).alias("size"),
-        ))
+        # Messages whose root is found wait; a long conversation costs the others no join.
+        step = saved(step.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"), (F.col("size") + F.col("rest")).alias("size"),
+        ).unionByName(step.filter(F.col("up").isNull())))
         steps.append(step)
     answered = messages.select("tree", F.col("parent").alias("node")).filter("node is not null").distinct()
     order = Window.partitionBy("tree").orderBy(F.desc("score"), "node")

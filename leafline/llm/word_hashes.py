@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 SHINGLE_WORDS = 5
-_SLICE_BYTES = 1_500_000
+_SLICE_BYTES = 1_000_000
 _POWER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -31,7 +31,7 @@ _powers: dict[int, np.ndarray] = {}
 def _power_table(base: np.uint64, size: int) -> np.ndarray:
     table = _powers.get(int(base))
     if table is None or len(table) < size:
-        steps = np.full(max(size, _SLICE_BYTES * 2), base, np.uint64)
+        steps = np.full(max(size, _SLICE_BYTES + 200_000), base, np.uint64)
         steps[0] = 1
         table = _powers[int(base)] = np.cumprod(steps, dtype=np.uint64)
     return table[:size]
@@ -61,7 +61,7 @@ class Words:
 
 
 def slices(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Cut a batch into (first index, encoded texts) of about 1.5 MB; null is empty."""
+    """Cut a batch into (first index, encoded texts) of about 1 MB; null is empty."""
     first, size, part = 0, 0, []
     for i, text in enumerate(texts):
         raw = (text or "").encode("utf-8", "replace")
