@@ -155,10 +155,10 @@ def load(spark: SparkSession, path: str) -> tuple[MultilayerPerceptronClassifica
 # ------------------------------------------------------------ set-point search
 
 def _unpack(weights: np.ndarray, layers: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """MLlib packs each layer as a column-major (in x out) matrix followed by its bias."""
+    """Each layer is stored as its (in x out) matrix, row by row, followed by its bias."""
     out, pos = [], 0
     for a, b in zip(layers[:-1], layers[1:]):
-        w = weights[pos:pos + a * b].reshape(b, a).T
+        w = weights[pos:pos + a * b].reshape(a, b)
         pos += a * b
         bias = weights[pos:pos + b]
         pos += b

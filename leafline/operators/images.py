@@ -164,7 +164,8 @@ def resize(rgb: np.ndarray, size: int) -> np.ndarray:
     wy = _resize_weights(rgb.shape[0], size)
     wx = _resize_weights(rgb.shape[1], size)
     img = rgb.astype(np.float64)
-    return np.einsum("oh,hwc,pw->opc", wy, img, wx)
+    rows = (wy @ img.reshape(len(img), -1)).reshape(size, -1, 3)
+    return wx @ rows
 
 
 def to_tensor(bgr: np.ndarray, size: int = 224) -> np.ndarray:

@@ -38,7 +38,9 @@ def parse_payloads(packets: DataFrame) -> DataFrame:
     number -- a JSON number or a quoted decimal -- and cast to double.
     Values are not range-checked here.
     """
-    is_object = F.json_object_keys(F.col("payload")).isNotNull()
+    # One value only: the keys of an object are found even if more text follows it.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    is_object = F.json_object_keys(F.col("payload")).isNotNull() & alone
     body = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
     out = packets.withColumn("parsed", F.coalesce(is_object, F.lit(False))).withColumn("_body", body)
     fields = {

@@ -344,7 +344,7 @@ def balance_classes(df: DataFrame, label: str, id_col: str, n: int | None = None
         row = df.groupBy(label).agg(F.count(F.lit(1)).alias("c")).agg(F.min("c")).first()
         n = int(row[0]) if row and row[0] is not None else 0
     ranked = rank_within_groups(df.withColumn("_key", hash_order_key(seed, id_col)), [label], "_key", id_col, "_rank")
-    return ranked.where(F.col("_rank") < F.lit(n)).drop("_key", "_rank")
+    return ranked.where(F.col("_rank") < F.lit(n)).select(df.columns)
 
 
 def three_way_split(df: DataFrame, label: str, id_col: str, seed: int = 42, split_col: str = "split") -> DataFrame:

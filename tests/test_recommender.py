@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.linalg import Vectors
+
+from leafline.operators import crop_model
 from leafline.functions.vocab import SETPOINT_LIMITS
 from leafline.plans import recommender
 
@@ -30,3 +35,26 @@ def test_setpoints_within_limits_and_published(spark, sf0001, scratch):
     unknown = spark.createDataFrame([(1, None, 1, "strawberry")], "farm_id long, ts timestamp, seq long, selected_crop string")
     rec = recommender.publish(unknown, spark.createDataFrame(sp)).first()
     assert rec.status == "unknown crop" and rec.ai_output.suggested_conditions is None
+
+
+def test_setpoint_network_equals_the_trained_model(spark):
+    rng = np.random.default_rng(3)
+    rows = [(Vectors.dense(x), float(x[0] + x[1] > 0) + float(x[2] > 0.5)) for x in rng.normal(size=(60, 4))]
+    table = spark.createDataFrame(rows, ["features", "label"])
+    model = MultilayerPerceptronClassifier(layers=[4, 7, 5, 3], maxIter=15, seed=1).fit(table)
+    params = crop_model._unpack(model.weights.toArray(), [4, 7, 5, 3])
+    for row in model.transform(table).collect():
+        ours = crop_model._forward(params, row.features.toArray())[-1]
+        assert np.abs(ours - row.probability.toArray()).max() < 1e-9
+
+
+def test_setpoint_search_raises_the_wanted_crop(spark):
+    rng = np.random.default_rng(5)
+    rows = [(Vectors.dense(x), float(np.argmax(x[:3]))) for x in rng.normal(size=(200, 4))]
+    model = MultilayerPerceptronClassifier(layers=[4, 8, 3], maxIter=60, seed=1).fit(spark.createDataFrame(rows, ["features", "label"]))
+    params = crop_model._unpack(model.weights.toArray(), [4, 8, 3])
+    for crop in range(3):
+        start = np.zeros(4)
+        before, slope = crop_model._prob_grad(params, start, crop)
+        after, _ = crop_model._prob_grad(params, start + 0.1 * slope / np.linalg.norm(slope), crop)
+        assert after > before

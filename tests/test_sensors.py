@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from conftest import assert_same_rows, duck
+from leafline.operators import sensors as sensors_operators
 from leafline.operators import sensors
 from leafline.plans import sensors as plans
 
@@ -73,3 +74,10 @@ def test_asof_crosses_chunks_and_tolerance(spark):
     assert out[11].reading_seq is None
     assert out[12].reading_seq is None
     assert out[13].reading_seq == 3
+
+
+def test_text_after_an_object_is_not_an_object(spark):
+    payloads = ['{"ph":1}', '{"ph":1} x', '{"ph":1},{"ph":2}', "[1]", "", " {} ", '{"ph":1']
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, payload string")
+    parsed = [r.parsed for r in sensors_operators.parse_payloads(rows).orderBy("i").collect()]
+    assert parsed == [True, False, False, False, False, True, False]
