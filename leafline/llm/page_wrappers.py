@@ -24,6 +24,8 @@ from leafline.llm.url_filter import host_of
 
 # Pages of one host from which its wrapper is inferred.
 SAMPLE_PAGES = 8
+# Samples of up to so many pages are looked up on every executor; more are joined by key.
+BROADCAST_PAGES = 500_000
 # Wrappers of up to so many characters in all are sent to every executor; more are joined by host.
 BROADCAST_CHARS = 8_000_000
 _DEPTH = 40
@@ -224,6 +226,9 @@ def site_wrappers(pages: DataFrame, key: str = "page_id", sample: int = SAMPLE_P
     """(host, place) from up to ``sample`` pages of each host, drawn by a hash of their key."""
     slot = F.pmod(F.xxhash64(key), F.lit(sample))
     drawn = pages.filter(F.col(key).isNotNull()).groupBy("host", slot.alias("slot")).agg(F.min(key).alias(key)).select(key)
+    drawn = saved(drawn)
+    if drawn.count() <= BROADCAST_PAGES:
+        drawn = F.broadcast(drawn)
 
     def infer(group: pd.DataFrame) -> pd.DataFrame:
         place = article_place(infer_wrapper(group.sort_values(key)["html"]))
