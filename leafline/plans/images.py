@@ -119,6 +119,12 @@ def ingest_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return table.select("path", "split", "label", "label_id", "height", "width", "pixels")
 
 
+def undecodable_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Image files that fail to decode, with the reason."""
+    decoded = leaf_archive.decode_all(_files(spark, tables_dir))
+    return decoded.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
+
+
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaf_archive.decoded_images(_files(spark, tables_dir))
 

@@ -30,8 +30,9 @@ def sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct packets whose payload is not a JSON object."""
-    return sensors.ingest(read_table(spark, tables_dir, "sensor_packets"))[1]
+    """Distinct packets whose payload is not a JSON object; each row is judged alone."""
+    packets = sensors.parse_payloads(read_table(spark, tables_dir, "sensor_packets"))
+    return packets.where(~F.col("parsed")).select("tray_id", "seq", "payload").distinct()
 
 
 def tray_link_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

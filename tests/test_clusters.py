@@ -103,3 +103,9 @@ def test_pca_ratios(spark, sf001):
     eig = np.sort(np.linalg.eigvalsh(np.cov(emb, rowvar=False)))[::-1]
     np.testing.assert_allclose(pca.variance.to_numpy(), eig[:50], rtol=1e-6, atol=1e-9)
     np.testing.assert_allclose(pca.ratio.to_numpy(), eig[:50] / eig.sum(), rtol=1e-6, atol=1e-12)
+
+
+def test_cluster_sizes_follow_from_the_assignments(spark):
+    rows = spark.createDataFrame([(str(i), 0 if i < 1 else 1) for i in range(32)], "path string, cluster_id int")
+    got = {r.cluster_id: (r.image_count, r.percentage) for r in clustering.cluster_distribution(rows).collect()}
+    assert got == {0: (1, 3.12), 1: (31, 96.88)}

@@ -142,3 +142,10 @@ def test_ingest_archive_writes_tables(spark, sf0001, scratch):
     quarantine = spark.read.parquet(scratch + "/quarantine").count()
     decoded = plans.image_channel_sums(spark, sf0001).count()
     assert len(rows) == decoded and quarantine == plans.undecodable_images(spark, sf0001).count()
+
+
+def test_every_image_file_is_decoded_or_listed_as_broken(spark, sf0001):
+    broken = {r.path for r in plans.undecodable_files(spark, sf0001).where("reason <> ''").collect()}
+    decoded = {r.path for r in plans.image_channel_sums(spark, sf0001).collect()}
+    files = {r["path"] for r in duck("SELECT path FROM leaf_files WHERE regexp_matches(lower(path), '[.](png|jpe?g)$')", sf0001)}
+    assert not broken & decoded and broken | decoded == files

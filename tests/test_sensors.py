@@ -81,3 +81,10 @@ def test_text_after_an_object_is_not_an_object(spark):
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, payload string")
     parsed = [r.parsed for r in sensors_operators.parse_payloads(rows).orderBy("i").collect()]
     assert parsed == [True, False, False, False, False, True, False]
+
+
+def test_quarantine_lists_every_bad_payload_once(spark, sf0001):
+    got = {tuple(r) for r in plans.sensor_quarantine(spark, sf0001).collect()}
+    expected = {(r["tray_id"], r["seq"], r["payload"]) for r in duck(
+        "SELECT DISTINCT tray_id, seq, payload FROM sensor_packets WHERE NOT json_valid(payload) OR json_type(payload) <> 'OBJECT'", sf0001)}
+    assert got == expected and got
