@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leafline.functions.columns import argmax
-from leafline.functions.normal import SCORE_LIMIT, norm_cdf
+from leafline.functions.normal import SCORE_LIMIT, norm_cdf, norm_ppf
 from leafline.functions.vocab import CROP_CATEGORICALS, CROP_LABEL, CROP_NUMERICS, SETPOINT_LIMITS
 from leafline.operators import tabular
 
@@ -167,6 +167,7 @@ def _unpack(weights: np.ndarray, layers: Sequence[int]) -> list[tuple[np.ndarray
 
 
 def _forward(params, x: np.ndarray):
+    """Activations of every layer for one input or for many, one a row."""
     acts = [x]
     h = x
     for i, (w, b) in enumerate(params):
@@ -174,39 +175,33 @@ def _forward(params, x: np.ndarray):
         if i < len(params) - 1:
             h = 1.0 / (1.0 + np.exp(-z))
         else:
-            z = z - z.max()
-            e = np.exp(z)
-            h = e / e.sum()
+            e = np.exp(z - z.max(axis=-1, keepdims=True))
+            h = e / e.sum(axis=-1, keepdims=True)
         acts.append(h)
     return acts
 
 
-def _prob_grad(params, x: np.ndarray, cls: int) -> tuple[float, np.ndarray]:
-    """Probability of ``cls`` and its gradient with respect to the input."""
+def _prob_grad(params, x: np.ndarray, cls) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each input's class ``cls`` and its gradient with respect to the input."""
     acts = _forward(params, x)
     p = acts[-1]
-    delta = p[cls] * ((np.arange(p.size) == cls).astype(float) - p)
-    for i in range(len(params) - 1, -1, -1):
-        w, _ = params[i]
-        grad_in = w @ delta
-        if i > 0:
-            a = acts[i]
-            delta = grad_in * a * (1 - a)
-        else:
-            return float(p[cls]), grad_in
-    return float(p[cls]), np.zeros_like(x)
+    wanted = np.eye(p.shape[-1])[cls]
+    prob = (p * wanted).sum(axis=-1, keepdims=True)
+    grad = (prob * (wanted - p)) @ params[-1][0].T
+    for (w, _), a in zip(params[-2::-1], acts[-2:0:-1]):
+        grad = (grad * a * (1 - a)) @ w.T
+    return prob[..., 0], grad
 
 
-def search_inputs(params, x0: np.ndarray, cls: int, free: np.ndarray, steps: int = 100, lr: float = 0.1,
-                  bound: float = 3.0) -> tuple[np.ndarray, float]:
-    """Adam ascent on the class probability over the free inputs, clamped to +-bound."""
+def search_inputs(params, x0: np.ndarray, cls, free: np.ndarray, steps: int = 100, lr: float = 0.1,
+                  bound: float = 3.0) -> tuple[np.ndarray, np.ndarray]:
+    """Adam ascent on the class probabilities over the free inputs, clamped to +-bound; one search a row."""
     x = x0.copy()
     m = np.zeros_like(x)
     v = np.zeros_like(x)
     b1, b2, eps = 0.9, 0.999, 1e-8
     for t in range(1, steps + 1):
-        _, g = _prob_grad(params, x, cls)
-        g = -g * free
+        g = -_prob_grad(params, x, cls)[1] * free
         m = b1 * m + (1 - b1) * g
         v = b2 * v + (1 - b2) * g * g
         step = lr * (m / (1 - b1 ** t)) / (np.sqrt(v / (1 - b2 ** t)) + eps)
@@ -214,6 +209,12 @@ def search_inputs(params, x0: np.ndarray, cls: int, free: np.ndarray, steps: int
     return x, _prob_grad(params, x, cls)[0]
 
 
+def real_units(scores: np.ndarray, knots: np.ndarray, limits: tuple[float, float]) -> np.ndarray:
+    """Values at the given normal scores by the fitted knots, clamped into the limits."""
+    places = norm_cdf(np.clip(scores, -SCORE_LIMIT, SCORE_LIMIT))
+    return np.clip(np.interp(places, np.linspace(0, 1, len(knots)), knots), *limits)
+
+
 def suggest_setpoints(
     spark: SparkSession, requests: DataFrame, model: MultilayerPerceptronClassificationModel, prep: CropPrep,
     limits: Mapping[str, tuple[float, float]] = SETPOINT_LIMITS,
@@ -234,28 +235,80 @@ def suggest_setpoints(
         params = _unpack(weights, lay)
         free = np.concatenate([np.zeros(n_cat), np.ones(len(CROP_NUMERICS))])
         for b in batches:
-            rows = []
-            for crop, x0 in zip(b["crop"], b["x0"]):
-                out = {"crop": crop}
-                if crop not in labels:
-                    out.update({n: None for n in names})
-                    out["probability"] = None
-                    out["status"] = "unknown crop"
-                    rows.append(out)
-                    continue
-                x, p = search_inputs(params, np.asarray(x0, dtype=float), labels.index(crop), free)
-                scores = dict(zip(CROP_NUMERICS, x[n_cat:]))
+            known = b["crop"].isin(labels)
+            out = pd.DataFrame({"crop": b["crop"], **dict.fromkeys([*names, "probability"], np.nan)}).astype(
+                dict.fromkeys([*names, "probability"], "Float64"))
+            out["status"] = np.where(known, "ok", "unknown crop")
+            out.loc[~known, [*names, "probability"]] = pd.NA
+            if known.any():
+                wanted = np.array([labels.index(c) for c in b["crop"][known]])
+                x, p = search_inputs(params, np.stack(b["x0"][known].to_numpy()).astype(float), wanted, free)
                 for n in names:
-                    k = np.asarray(knots[n])
-                    z = np.clip(scores[n], -SCORE_LIMIT, SCORE_LIMIT)
-                    refs = np.linspace(0, 1, k.size)
-                    value = float(np.interp(norm_cdf(np.array([z]))[0], refs, k))
-                    lo, hi = limits[n]
-                    out[n] = float(min(max(value, lo), hi))
-                out["probability"] = p
-                out["status"] = "ok"
-                rows.append(out)
-            yield pd.DataFrame(rows, columns=["crop", *names, "probability", "status"])
+                    out.loc[known, n] = real_units(x[:, n_cat + CROP_NUMERICS.index(n)], np.asarray(knots[n]), limits[n])
+                out.loc[known, "probability"] = p
+            yield out
 
     schema = "crop string, " + ", ".join(f"{n} double" for n in names) + ", probability double, status string"
     return requests.select("crop", "x0").mapInPandas(fn, schema)
+
+
+# ------------------------------------------------------- saved one-layer models
+
+def saved_network(row) -> tuple[list, np.ndarray]:
+    """Layers of a stored model as (inputs x outputs, bias), and its knots, one line per numeric input."""
+    hidden, out = np.asarray(row["hidden_bias"]), np.asarray(row["output_bias"])
+    layers = [
+        (np.asarray(row["hidden_weights"]).reshape(hidden.size, -1).T, hidden),
+        (np.asarray(row["output_weights"]).reshape(out.size, -1).T, out),
+    ]
+    return layers, np.asarray(row["knots"]).reshape(len(CROP_NUMERICS), -1)
+
+
+def setpoints_of_saved(models: DataFrame, limits: Mapping[str, tuple[float, float]] = SETPOINT_LIMITS) -> DataFrame:
+    """Growing conditions that maximize each crop's probability, for every stored model and crop."""
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, row in batch.iterrows():
+                layers, knots = saved_network(row)
+                start = np.asarray(row["start"], dtype=float)
+                free = (np.arange(start.size) >= start.size - len(CROP_NUMERICS)).astype(float)
+                crops = np.arange(len(row["crops"]))
+                x, _ = search_inputs(layers, np.tile(start, (crops.size, 1)), crops, free)
+                scores = dict(zip(CROP_NUMERICS, x[:, -len(CROP_NUMERICS):].T))
+                yield pd.DataFrame({"model_id": row["model_id"], "crop": row["crops"], **{
+                    n: real_units(scores[n], knots[CROP_NUMERICS.index(n)], limits[n]) for n in limits}})
+
+    # The search is long against the size of a row, so rows are spread over all cores.
+    spread = models.repartition(models.sparkSession.sparkContext.defaultParallelism, "model_id")
+    return spread.mapInPandas(fn, "model_id long, crop string, " + ", ".join(f"{n} double" for n in limits))
+
+
+def match_crops(trays: DataFrame, model) -> DataFrame:
+    """The crop that a stored model finds likeliest under each tray's sensor values.
+
+    Values that are missing, and inputs without a sensor, keep the model's
+    start.  Trays without any value get no crop.
+    """
+    layers, knots = saved_network(model)
+    start, crops, model_id = np.asarray(model["start"], dtype=float), np.asarray(model["crops"]), model["model_id"]
+    sensed = [n for n in CROP_NUMERICS if n in trays.columns]
+    first = start.size - len(CROP_NUMERICS)
+
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            x = np.tile(start, (len(b), 1))
+            values = b[sensed].to_numpy(dtype=float, na_value=np.nan)
+            for i, n in enumerate(sensed):
+                at = CROP_NUMERICS.index(n)
+                has = ~np.isnan(values[:, i])
+                score = norm_ppf(tabular.knot_probabilities(values[has, i], knots[at]))
+                x[has, first + at] = np.clip(score, -SCORE_LIMIT, SCORE_LIMIT)
+            p = _forward(layers, x)[-1]
+            any_value = ~np.isnan(values).all(axis=1)
+            yield pd.DataFrame({
+                "tray_id": b["tray_id"], "model_id": model_id,
+                "crop": pd.Series(crops[p.argmax(axis=1)], index=b.index).where(any_value, None),
+                "probability": pd.Series(p.max(axis=1), index=b.index, dtype="Float64").where(any_value, pd.NA),
+            })
+
+    return trays.select("tray_id", *sensed).mapInPandas(fn, "tray_id long, model_id long, crop string, probability double")

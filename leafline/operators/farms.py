@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.functions.vocab import CROPS, DEFAULT_SELECTED_CROP
@@ -86,3 +86,32 @@ def sync_documents(trays: DataFrame, docs: DataFrame, changes: DataFrame) -> Dat
         ).alias("predicted_crop"),
         is_new.alias("is_new"),
     )
+
+
+def period_conditions(changes: DataFrame, readings: DataFrame, chunk_seconds: int = 86400) -> DataFrame:
+    """Per selection change: its period, and count and means of the farm's readings in it.
+
+    A reading belongs to the farm's last change at or before it.  Changes and
+    readings are merged in time order per farm and day; a day without an
+    earlier change of its own takes the last one of the days before.
+    """
+    start = F.struct("ts", "seq")
+    events = changes.select("farm_id", F.col("ts").alias("at"), F.lit(0).alias("kind"), start.alias("change")).unionByName(
+        readings.select("farm_id", F.col("device_ts").alias("at"), F.lit(1).alias("kind"), *CONDITION_FIELDS),
+        allowMissingColumns=True,
+    ).withColumn("day", time_chunk(F.col("at"), chunk_seconds))
+    before = Window.partitionBy("farm_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("farm_id", "day").agg(F.max("change").alias("_last")).select(
+        "farm_id", "day", F.max("_last").over(before).alias("carried"))
+    in_day = Window.partitionBy("farm_id", "day").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    means = (
+        events.withColumn("change", F.max("change").over(in_day)).where("kind = 1").join(carried, ["farm_id", "day"])
+        .groupBy("farm_id", F.coalesce("change", "carried").getField("seq").alias("seq"))
+        .agg(F.count(F.lit(1)).alias("readings"), *[F.avg(c).alias(c) for c in CONDITION_FIELDS])
+    )
+    starts = changes.withColumn("day", time_chunk(F.col("ts"), chunk_seconds))
+    ends = lag_across_chunks(starts, ["farm_id"], ["ts", "seq"], ["seq"], "day", prefix="_prev_").select(
+        "farm_id", F.col("_prev_seq").alias("seq"), F.col("ts").alias("period_end"))
+    return changes.join(ends, ["farm_id", "seq"], "left").join(means, ["farm_id", "seq"], "left").select(
+        "farm_id", "seq", "selected_crop", F.col("ts").alias("period_start"), "period_end",
+        F.coalesce("readings", F.lit(0)).alias("readings"), *CONDITION_FIELDS)

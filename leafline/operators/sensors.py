@@ -46,7 +46,10 @@ def parse_payloads(packets: DataFrame) -> DataFrame:
     fields = {
         f: F.when(F.col("parsed"), decimal_or_null(F.col("_body").getField(f))) for f in SENSOR_FIELDS
     }
-    fields["fw"] = F.when(F.col("parsed"), F.col("_body").getField("fw"))
+    # Read as text, a number or an object looks like a string; only then ask for the value's own type.
+    fw = F.col("_body").getField("fw")
+    is_text = F.schema_of_variant(F.try_variant_get(F.try_parse_json("payload"), "$.fw", "variant")) == "STRING"
+    fields["fw"] = F.when(F.col("parsed") & (~fw.rlike(r"^([\[{]|[+-]?[0-9.]+([eE][+-]?[0-9]+)?$|(true|false)$)") | is_text), fw)
     return out.withColumns(fields).drop("_body")
 
 
@@ -271,11 +274,63 @@ def monitoring_windows(diagnoses: DataFrame, window: str = "30 seconds") -> Data
     )
 
 
+def health_episodes(diagnoses: DataFrame, chunk_seconds: int = 86400) -> DataFrame:
+    """Longest unbroken runs of one diagnosis other than Healthy, per tray in time order.
+
+    Frames are numbered by the changes of diagnosis before them.  A frame that
+    changes the diagnosis begins its own run and also ends the one before, so
+    one grouping by run number gives both; no tray is sorted in one task.
+    """
+    keys, order = ["tray_id"], ["ts", "seq", "frame_id"]
+    rows = diagnoses.where(F.col("diagnosis_id").isNotNull()).select(
+        *keys, *order, "diagnosis_id", "diagnosis", time_chunk(F.col("ts"), chunk_seconds).alias("_chunk"))
+    rows = lag_across_chunks(rows, keys, order, ["diagnosis_id"], "_chunk", prefix="_prev_")
+    changed = ~F.col("_prev_diagnosis_id").eqNullSafe(F.col("diagnosis_id"))
+    rows = running_sum_across_chunks(rows.withColumn("_change", changed.cast("long")), keys, order, "_change", "_chunk", "_run")
+    frame = F.struct("ts", "seq", "frame_id", "diagnosis_id", "diagnosis")
+    nothing = F.lit(None)
+    own = F.struct(F.col("_run").cast("long").alias("run"), frame.alias("frame"), nothing.cast("timestamp").alias("ended_at"))
+    end = F.struct((F.col("_run") - 1).cast("long").alias("run"), F.when(F.lit(False), frame).alias("frame"), F.col("ts").alias("ended_at"))
+    runs = rows.select("tray_id", F.explode(F.when(F.col("_change") == 1, F.array(own, end)).otherwise(F.array(own))).alias("e"))
+    return (
+        runs.groupBy("tray_id", "e.run")
+        .agg(F.min("e.frame").alias("first"), F.max("e.frame.ts").alias("last_seen_at"),
+             F.max("e.ended_at").alias("ended_at"), F.count("e.frame").alias("frames"))
+        .where(F.col("first.diagnosis_id") != 0)
+        .select(F.col("first.frame_id").alias("first_frame_id"), "tray_id", "first.diagnosis_id", "first.diagnosis",
+                F.col("first.ts").alias("started_at"), "last_seen_at", "ended_at", "frames")
+    )
+
+
+def hourly_history(readings: DataFrame, fields: Sequence[str] = SENSOR_FIELDS) -> DataFrame:
+    """Count, mean, least and largest value per tray, whole UTC hour and sensor field that has any."""
+    hour = F.timestamp_seconds(time_chunk(F.col("device_ts"), 3600) * 3600)
+    sums = readings.groupBy("tray_id", hour.alias("hour_start")).agg(*[
+        F.struct(F.lit(f).alias("variable"), F.count(f).alias("n"), F.avg(f).alias("mean"), F.min(f).alias("min"),
+                 F.max(f).alias("max")).alias(f) for f in fields
+    ])
+    return sums.select("tray_id", "hour_start", F.inline(F.array(*fields))).where("n > 0")
+
+
 # --------------------------------------------------------------------- control
 
 CONTROL_VARIABLES = ("temperature", "humidity", "ph", "N", "P", "K")
 
 
+def control_errors(
+    readings: DataFrame, setpoints: DataFrame, variables: Sequence[str] = CONTROL_VARIABLES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per reading and controlled variable that has a value and a set-point: how far it is off."""
+    def long(df: DataFrame, cols: Sequence[str], value: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias(value)) for v in variables])
+        return df.select(*cols, F.inline(pairs)).where(F.col(value).isNotNull())
+
+    values = long(readings, ["tray_id", "seq", "device_ts", *keep], "value")
+    return values.join(long(setpoints, ["tray_id"], "setpoint"), on=["tray_id", "variable"], how="inner").select(
+        "tray_id", "variable", "seq", "device_ts", *keep, (F.col("setpoint") - F.col("value")).alias("error")
+    )
+
+
 def pi_signal(
     readings: DataFrame,
     setpoints: DataFrame,
@@ -293,23 +348,12 @@ def pi_signal(
     ki*integral.  The previous reading and the running sum are found per day
     chunk and stitched across chunks, so one busy tray is not one task.
     """
-    long = readings.select(
-        "tray_id", "seq", "device_ts",
-        F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("value")) for v in variables])).alias("_v"),
-    ).select("tray_id", "seq", "device_ts", "_v.variable", "_v.value").where(F.col("value").isNotNull())
-    sp_long = setpoints.select(
-        "tray_id",
-        F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("setpoint")) for v in variables])).alias("_s"),
-    ).select("tray_id", "_s.variable", "_s.setpoint").where(F.col("setpoint").isNotNull())
-    joined = long.join(sp_long, on=["tray_id", "variable"], how="inner").withColumn(
-        "_chunk", time_chunk(F.col("device_ts"), chunk_seconds)
-    )
+    joined = control_errors(readings, setpoints, variables).withColumn("_chunk", time_chunk(F.col("device_ts"), chunk_seconds))
     keys = ["tray_id", "variable"]
     order = ["device_ts", "seq"]
     lagged = lag_across_chunks(joined, keys, order, ["device_ts"], "_chunk", prefix="_prev_")
     stepped = (
-        lagged.withColumn("error", F.col("setpoint") - F.col("value"))
-        .withColumn("_dt", F.coalesce(seconds_between(F.col("device_ts"), F.col("_prev_device_ts")), F.lit(0.0)))
+        lagged.withColumn("_dt", F.coalesce(seconds_between(F.col("device_ts"), F.col("_prev_device_ts")), F.lit(0.0)))
         .withColumn("_area", F.col("error") * F.col("_dt"))
     )
     summed = running_sum_across_chunks(stepped, keys, order, "_area", "_chunk", "integral")

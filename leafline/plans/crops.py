@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from leafline.functions.columns import nan_to_null
 from leafline.functions.vocab import CROP_CATEGORICALS, CROP_LABEL, CROP_NUMERICS, SETPOINT_LIMITS
 from leafline.operators import tabular
-from leafline.sources.tables import read_table
+from leafline.session import job_folder
+from leafline.sources.csv_files import read_csv, write_csv
+from leafline.sources.tables import SCHEMAS, read_table
 
 
 def load_crop_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,3 +173,11 @@ def crop_train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42)
     """Stratified 80/20 split: exactly ceil(0.2 n) test rows shared by label."""
     samples = read_table(spark, tables_dir, "crop_samples").select("sample_id", "label")
     return tabular.stratified_split(spark, samples, "label", "sample_id", 0.2, seed).select("sample_id", "label", "split")
+
+
+def csv_exchange(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the crop table as CSV with a header line and load it back as typed columns."""
+    out_dir = out_dir or job_folder(spark, "crop_csv")
+    write_csv(read_table(spark, tables_dir, "crop_samples"), out_dir)
+    table = read_csv(spark, out_dir, SCHEMAS["crop_samples"])
+    return tabular.nulls_for_nan(table, CROP_NUMERICS)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafline.functions.columns import argmax, class_name
 from leafline.functions.vocab import HEALTH_CLASSES
 from leafline.operators import evaluation
+from leafline.plans.sensors import frame_diagnoses
 from leafline.sources.tables import read_table
 
 _NAMES_SQL = "[" + ", ".join(f"'{n}'" for n in HEALTH_CLASSES) + "]"
@@ -168,3 +170,14 @@ n AS (SELECT run_id, COUNT(*) AS epochs FROM curves GROUP BY run_id)
 SELECT n.run_id, CAST(last.best_epoch AS INTEGER) AS best_epoch, last.best_val_acc, n.epochs
 FROM n LEFT JOIN last ON n.run_id = last.run_id
 """
+
+
+def fused_diagnosis_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often camera and fused diagnosis agree with people's latest reviews, per source and class."""
+    truth = evaluation.latest_review_labels(read_table(spark, tables_dir, "frame_reviews")).where("true_id IS NOT NULL")
+    frames = frame_diagnoses(spark, tables_dir).join(truth.select("frame_id", "true_id"), "frame_id")
+    return frames.groupBy("source", "true_id").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.count_if(argmax(F.col("neural_probs")) == F.col("true_id")).alias("camera_correct"),
+        F.count_if(F.col("diagnosis_id") == F.col("true_id")).alias("diagnosis_correct"),
+    ).select("source", "true_id", class_name(F.col("true_id")).alias("label"), "frames", "camera_correct", "diagnosis_correct")

@@ -1,0 +1,62 @@
+"""Tray jobs that read packets and frames as streams and return the tables they keep.
+
+Each job reads what lies in the tables' folders now and ends.  Given the
+``out_dir`` of an earlier run it goes on from that run's checkpoint: only files
+that came since are read, and the result covers all of them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leafline.plans.sensors import PI_GAINS, farm_setpoints_by_tray
+from leafline.session import job_folder
+from leafline.sources.tables import read_table, table_path
+from leafline.streaming import tray_tables
+
+
+def _keep(spark: SparkSession, tables_dir: str, out_dir: str | None, tables: Sequence[str], setpoints: DataFrame | None = None) -> str:
+    out_dir = out_dir or job_folder(spark, "tray_tables")
+    # As a pattern, the path may lead to one file as well as to a folder of files.
+    packets, frames = (table_path(tables_dir, name)[:-1] + "[t]" for name in ("sensor_packets", "camera_frames"))
+    tray_tables.start_tray_tables(spark, packets, frames, out_dir, tables, setpoints).awaitTermination()
+    return out_dir
+
+
+def sensor_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One validated reading per packet; other payloads are set aside with tray, seq and text."""
+    return tray_tables.readings(spark, _keep(spark, tables_dir, out_dir, ()))
+
+
+def latest_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The newest validated reading of each tray."""
+    return tray_tables.latest_readings(spark, _keep(spark, tables_dir, out_dir, ("tray_days",)))
+
+
+def sensor_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly count, mean and range of every sensor value, for trends the live view cannot show."""
+    return tray_tables.hourly_history(spark, _keep(spark, tables_dir, out_dir, ("history",)))
+
+
+def tray_diagnoses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One diagnosis per camera frame, fused with the tray's reading at that moment."""
+    return tray_tables.diagnoses(spark, _keep(spark, tables_dir, out_dir, ("diagnoses",)))
+
+
+def monitoring_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each tray's last diagnosis in every 30-second monitoring cycle."""
+    return tray_tables.monitoring_windows(spark, _keep(spark, tables_dir, out_dir, ("windows",)))
+
+
+def dashboard_state(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per tray: the last value of each sensor field and the last diagnosis."""
+    kept = _keep(spark, tables_dir, out_dir, ("tray_days", "tray_diagnoses"))
+    return tray_tables.dashboard(spark, kept, read_table(spark, tables_dir, "trays"))
+
+
+def pi_signal(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Control signal per tray and variable toward the farm's published set-points."""
+    kept = _keep(spark, tables_dir, out_dir, ("control",), farm_setpoints_by_tray(spark, tables_dir))
+    return tray_tables.control_signal(spark, kept, **PI_GAINS)

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 
 from leafline.functions.vocab import CROPS, SETPOINT_LIMITS
 from leafline.operators import crop_model, farms, tabular
+from leafline.plans.sensors import latest_values
 from leafline.session import job_folder
 from leafline.sources.tables import read_table
 
@@ -143,3 +144,19 @@ def setpoint_service(spark: SparkSession, tables_dir: str) -> DataFrame:
         farms.selection_changes(read_table(spark, tables_dir, "crop_selections")),
     ).select("farm_id", "available_crops", "selected_crop", "is_new")
     return docs.join(latest, on="farm_id", how="left")
+
+
+def setpoints_of_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested growing conditions for every crop by every saved model, without training."""
+    return crop_model.setpoints_of_saved(read_table(spark, tables_dir, "crop_models"))
+
+
+def crops_for_trays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crop that suits each tray's current sensor values best, by the newest saved model."""
+    models = read_table(spark, tables_dir, "crop_models")
+    newest = models.agg(F.max_by(F.struct("*"), F.struct("saved_at", "model_id")).alias("m")).first().m
+    values = latest_values(spark, tables_dir, ("N", "P", "K", "temperature", "humidity", "ph"))
+    if newest is None:
+        return values.select("tray_id", F.lit(None).cast("long").alias("model_id"), F.lit(None).cast("string").alias("crop"),
+                             F.lit(None).cast("double").alias("probability"))
+    return crop_model.match_crops(values, newest)

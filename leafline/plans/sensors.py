@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.functions.vocab import HEALTH_CLASSES, SENSOR_FIELDS, SENSOR_VALID_RANGES
-from leafline.operators import sensors
+from leafline.operators import farms, sensors
 from leafline.sources.tables import read_table
 
 PI_GAINS = {"kp": 2.0, "ki": 0.5}
@@ -100,6 +102,22 @@ def tray_pi_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def latest_values(spark: SparkSession, tables_dir: str, fields: Sequence[str] = SENSOR_FIELDS) -> DataFrame:
+    """For every tray, the last value of each sensor field that is not null."""
+    order = F.struct("device_ts", "seq")
+    values = sensor_readings(spark, tables_dir).groupBy("tray_id").agg(
+        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), order)).alias(f) for f in fields])
+    return read_table(spark, tables_dir, "trays").select("tray_id").join(values, "tray_id", "left")
+
+
+def crop_period_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean growing conditions of each farm's trays while each crop was selected."""
+    readings = sensor_readings(spark, tables_dir).join(
+        read_table(spark, tables_dir, "trays").select("tray_id", "farm_id"), "tray_id")
+    changes = farms.selection_changes(read_table(spark, tables_dir, "crop_selections"))
+    return farms.period_conditions(changes, readings)
+
+
 def dashboard_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tray: latest non-null value of each field, reading time and latest diagnosis."""
     readings = sensor_readings(spark, tables_dir)
@@ -123,6 +141,11 @@ def dashboard_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def health_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tray's spells of illness, from the first frame that shows it to the next other diagnosis."""
+    return sensors.health_episodes(frame_diagnoses(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- SQL checks
 
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -325,3 +348,47 @@ ints AS (
   FROM steps)
 SELECT tray_id, variable, seq, device_ts, error, integral, 2.0 * error + 0.5 * integral AS control FROM ints"""
 )
+
+SENSOR_HISTORY_SQL = (
+    _READINGS_CTES + ", longr AS ("
+    + " UNION ALL ".join(f"SELECT tray_id, device_ts, '{f}' AS variable, {f} AS value FROM readings" for f in SENSOR_FIELDS)
+    + """)
+SELECT tray_id, to_timestamp(floor(epoch_us(device_ts) / 3600000000) * 3600) AS hour_start, variable,
+       COUNT(value) AS n, AVG(value) AS mean, MIN(value) AS min, MAX(value) AS max
+FROM longr WHERE value IS NOT NULL GROUP BY ALL"""
+)
+
+TRAY_HEALTH_EPISODES_SQL = (
+    _DIAGNOSES
+    + """, o AS (
+  SELECT *, LAG(diagnosis_id) OVER w AS prev FROM diag WHERE diagnosis_id IS NOT NULL
+  WINDOW w AS (PARTITION BY tray_id ORDER BY ts, seq, frame_id)),
+r AS (
+  SELECT *, SUM(CASE WHEN prev IS NULL OR prev <> diagnosis_id THEN 1 ELSE 0 END)
+              OVER (PARTITION BY tray_id ORDER BY ts, seq, frame_id ROWS UNBOUNDED PRECEDING) AS run FROM o),
+e AS (
+  SELECT tray_id, run, diagnosis_id, diagnosis, MIN(ts) AS started_at, MAX(ts) AS last_seen_at, COUNT(*) AS frames,
+         arg_min(frame_id, (ts, seq, frame_id)) AS first_frame_id
+  FROM r GROUP BY ALL)
+SELECT * FROM (
+  SELECT first_frame_id, tray_id, diagnosis_id, diagnosis, started_at, last_seen_at,
+         LEAD(started_at) OVER (PARTITION BY tray_id ORDER BY run) AS ended_at, frames FROM e)
+WHERE diagnosis_id <> 0"""
+)
+
+CROP_PERIOD_CONDITIONS_SQL = (
+    _READINGS_CTES
+    + """, picks AS (
+  SELECT *, LAG(selected_crop) OVER (PARTITION BY farm_id ORDER BY ts, seq) AS prev FROM (
+    SELECT DISTINCT ON (farm_id, seq) farm_id, ts, seq, selected_crop FROM crop_selections
+    WHERE selected_crop IS NOT NULL AND selected_crop <> '')),
+periods AS (
+  SELECT farm_id, seq, selected_crop, ts AS period_start, LEAD(ts) OVER (PARTITION BY farm_id ORDER BY ts, seq) AS period_end
+  FROM picks WHERE prev IS NULL OR prev <> selected_crop),
+farm_readings AS (SELECT r.*, t.farm_id FROM readings r JOIN trays t ON r.tray_id = t.tray_id)
+SELECT p.farm_id, p.seq, p.selected_crop, p.period_start, p.period_end, COUNT(r.seq) AS readings,
+       AVG(temperature) AS temperature, AVG(humidity) AS humidity, AVG(ph) AS ph, AVG(N) AS N, AVG(P) AS P, AVG(K) AS K
+FROM periods p LEFT JOIN farm_readings r
+  ON r.farm_id = p.farm_id AND r.device_ts >= p.period_start AND (p.period_end IS NULL OR r.device_ts < p.period_end)
+GROUP BY p.farm_id, p.seq, p.selected_crop, p.period_start, p.period_end"""
+)

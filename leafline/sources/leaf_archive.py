@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,3 +109,28 @@ def decoded_images(files: DataFrame) -> DataFrame:
 def undecodable(files: DataFrame) -> DataFrame:
     """Candidate files that fail to decode, with the reason."""
     return decode_all(files).where(F.col("error").isNotNull()).select("path", "error")
+
+
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each ``content`` unchanged to ``stored_as`` below a shared folder; lists path and stored_as.
+
+    A task that runs again writes the same bytes to the same places.
+    """
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for name, content in zip(batch["stored_as"], batch["content"]):
+                store.create_dir(f"{root}/{name}".rsplit("/", 1)[0], recursive=True)
+                with store.open_output_stream(f"{root}/{name}") as out:
+                    out.write(content)
+            yield batch[["path", "stored_as"]]
+
+    return files.select("path", "stored_as", "content").mapInPandas(fn, "path string, stored_as string")
+
+
+def read_class_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Files below ``folder``/SPLIT/CLASS with split and class name; their bytes are not read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    name = F.substring_index("path", folder.rstrip("/").rsplit("/", 1)[-1] + "/", -1)
+    parts = F.split(name, "/")
+    return found.select(name.alias("stored_as"), parts[0].alias("split"), F.replace(parts[1], F.lit("_"), F.lit(" ")).alias("label"))

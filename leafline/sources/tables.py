@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from leafline.functions.vocab import CROP_NUMERICS, SENSOR_FIELDS
+from leafline.functions.vocab import CROP_NUMERICS
 
 CONDITIONS = T.StructType(
     [T.StructField(name, T.DoubleType()) for name in ("temperature", "humidity", "ph", "N", "P", "K")]
@@ -95,10 +95,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("selected_crop", T.StringType()),
         T.StructField("client", T.IntegerType()),
     ]),
+    "crop_models": T.StructType(
+        [T.StructField("model_id", T.LongType()), T.StructField("saved_at", T.TimestampType()),
+         T.StructField("crops", T.ArrayType(T.StringType()))]
+        + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in (
+            "start", "hidden_weights", "hidden_bias", "output_weights", "output_bias", "knots")]
+    ),
 }
 
-SENSOR_READING_FIELDS = SENSOR_FIELDS
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
@@ -109,14 +113,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one farm table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
-
-def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Open one farm table as a file stream with its declared schema.
-
-    New Parquet files dropped into the table's folder become new
-    micro-batches; a checkpoint remembers which files were consumed.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(tables_dir, name))

@@ -1,0 +1,241 @@
+"""Tray tables that a stream of packets and camera frames keeps up to date.
+
+One query reads both streams.  Each micro-batch is stored by event day; then
+the days it touched are computed anew from everything stored for them, with
+the operators of the batch jobs.  Late rows and resends therefore correct what
+was written before, and the tables equal the batch results over all input.
+
+* A micro-batch reads the days it touches, not the history.  A reading can
+  change diagnoses until one day later, so the following day is renewed too.
+  A resent packet keeps its device time and so falls on the day of the first.
+* Every write goes to a new folder named by its batch; a small log lists which
+  days it renewed, and readers take the newest entry of each day.  A batch that
+  runs again after a failure or a restart only adds an equal entry.
+* Values that span days (latest values, control integrals) are kept as one
+  summary per tray and day and put together by the reader.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from leafline.functions.columns import seconds_between
+from leafline.functions.vocab import SENSOR_FIELDS
+from leafline.operators import sensors
+from leafline.operators.ordering import time_chunk
+from leafline.sources.tables import SCHEMAS
+
+DAY_SECONDS = 86400
+LOG_SCHEMA = "day long, run string"
+
+# Tables computed from a day's readings or diagnoses, beside these two themselves.
+FROM_READINGS = ("history", "tray_days", "control")
+FROM_DIAGNOSES = ("windows", "tray_diagnoses")
+
+
+def _events(packets: DataFrame, frames: DataFrame) -> DataFrame:
+    """Both streams in one: the event's day and either a packet or a frame."""
+    packet, frame = (F.struct(*[F.col(c) for c in df.columns]) for df in (packets, frames))
+    return packets.select(
+        time_chunk(F.col("device_ts"), DAY_SECONDS).alias("day"), packet.alias("packet"),
+        F.lit(None).cast(SCHEMAS["camera_frames"]).alias("frame"),
+    ).unionByName(frames.select(
+        time_chunk(F.col("ts"), DAY_SECONDS).alias("day"),
+        F.lit(None).cast(SCHEMAS["sensor_packets"]).alias("packet"), frame.alias("frame"),
+    ))
+
+
+def _write_days(rows: DataFrame, out_dir: str, name: str, run: str, days: Sequence[int]) -> None:
+    """Write the rows of whole days, then log that this run renewed them, also days left without rows."""
+    rows.hint("rebalance", "day").write.partitionBy("day").parquet(f"{out_dir}/{name}/run={run}")
+    log = rows.sparkSession.createDataFrame([(d, run) for d in days], LOG_SCHEMA)
+    log.coalesce(1).write.mode("append").parquet(f"{out_dir}/log/{name}")
+
+
+def current_rows(spark: SparkSession, out_dir: str, name: str, days: Sequence[int] | None = None) -> DataFrame:
+    """The rows of table ``name`` from the newest run of each day."""
+    newest = spark.read.schema(LOG_SCHEMA).parquet(f"{out_dir}/log/{name}").groupBy("day").agg(F.max("run").alias("run"))
+    rows = spark.read.option("mergeSchema", "false").parquet(f"{out_dir}/{name}")
+    rows = rows.withColumn("day", F.col("day").cast("long"))
+    if days is not None:
+        rows = rows.where(F.col("day").isin(list(days)))
+    return rows.join(newest, on=["day", "run"], how="left_semi").drop("run")
+
+
+def _by_day(rows: DataFrame, ts: str) -> DataFrame:
+    return rows.withColumn("day", time_chunk(F.col(ts), DAY_SECONDS))
+
+
+def _daily_values(readings: DataFrame) -> DataFrame:
+    """Per tray and day: the last reading, and each field's last value with its place in time."""
+    order = F.struct("device_ts", "seq")
+    return readings.groupBy("tray_id", "day").agg(
+        F.max_by(F.struct("seq", "device_ts", *SENSOR_FIELDS), order).alias("latest"),
+        *[F.max(F.when(F.col(f).isNotNull(), F.struct("device_ts", "seq", F.col(f).alias("value")))).alias(f)
+          for f in SENSOR_FIELDS],
+    )
+
+
+def _daily_control(readings: DataFrame, setpoints: DataFrame) -> DataFrame:
+    """Control errors of one day with their integral since the day's first reading."""
+    steps = sensors.control_errors(readings, setpoints, keep=("day",))
+    in_day = Window.partitionBy("tray_id", "variable", "day").orderBy("device_ts", "seq")
+    step = F.coalesce(seconds_between(F.col("device_ts"), F.lag("device_ts").over(in_day)), F.lit(0.0))
+    return steps.withColumn("area", F.col("error") * step).withColumn("day_integral", F.sum("area").over(
+        in_day.rowsBetween(Window.unboundedPreceding, 0))).drop("area")
+
+
+def _renew(out_dir: str, tables: Sequence[str], setpoints: DataFrame | None) -> Callable[[DataFrame, int], None]:
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        run = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        stored = f"{out_dir}/events/run={run}"
+        batch.hint("rebalance", "day").write.partitionBy("day").parquet(stored)
+        touched = spark.read.schema(batch.schema).parquet(stored).groupBy("day").agg(
+            F.count("packet").alias("packets"), F.count("frame").alias("frames")).collect()
+        if not touched:
+            return
+        events = spark.read.schema(batch.schema).parquet(f"{out_dir}/events")
+        read_days = sorted(r.day for r in touched if r.packets)
+        if read_days:
+            packets = events.where(F.col("day").isin(read_days) & F.col("packet").isNotNull()).select("packet.*")
+            firsts = sensors.parse_payloads(sensors.first_arrivals(packets))
+            _write_days(_by_day(firsts, "device_ts"), out_dir, "packets", run, read_days)
+            readings = _by_day(_readings(current_rows(spark, out_dir, "packets", read_days)), "device_ts")
+            made = {
+                "history": lambda: _by_day(sensors.hourly_history(readings), "hour_start"),
+                "tray_days": lambda: _daily_values(readings),
+                "control": lambda: _daily_control(readings, setpoints),
+            }
+            for name in FROM_READINGS:
+                if name in tables:
+                    _write_days(made[name](), out_dir, name, run, read_days)
+        if not {"diagnoses", *FROM_DIAGNOSES} & set(tables):
+            return
+        seen_days = sorted({r.day for r in touched} | {d + 1 for d in read_days})
+        frames = events.where(F.col("day").isin(seen_days) & F.col("frame").isNotNull()).select("frame.*")
+        near = sorted({d - 1 for d in seen_days} | set(seen_days))
+        known = _readings(current_rows(spark, out_dir, "packets", near)) if _has_log(spark, out_dir) else None
+        if known is None:
+            known = sensors.ingest(spark.createDataFrame([], SCHEMAS["sensor_packets"]))[0]
+        diagnoses = sensors.diagnose_frames(frames.dropDuplicates(["frame_id"]), known)
+        _write_days(_by_day(diagnoses, "ts"), out_dir, "diagnoses", run, seen_days)
+        diagnoses = current_rows(spark, out_dir, "diagnoses", seen_days)
+        if "windows" in tables:
+            windows = _by_day(sensors.monitoring_windows(diagnoses), "window_start")
+            _write_days(windows, out_dir, "windows", run, seen_days)
+        if "tray_diagnoses" in tables:
+            last = diagnoses.where("diagnosis IS NOT NULL").groupBy("tray_id", "day").agg(
+                F.max(F.struct("ts", "seq", "diagnosis")).alias("last"))
+            _write_days(last, out_dir, "tray_diagnoses", run, seen_days)
+
+    return run_batch
+
+
+def _has_log(spark: SparkSession, out_dir: str) -> bool:
+    """Whether any packet was stored so far: frames may come first."""
+    events = spark.read.parquet(f"{out_dir}/events")
+    return bool(events.where(F.col("packet").isNotNull()).limit(1).count())
+
+
+def _readings(packets: DataFrame) -> DataFrame:
+    return sensors.validate(packets.where("parsed")).select(*sensors.PACKET_KEYS, *SENSOR_FIELDS, "fw")
+
+
+def start_tray_tables(
+    spark: SparkSession, packets_dir: str, frames_dir: str, out_dir: str, tables: Sequence[str],
+    setpoints: DataFrame | None = None, max_files: int | None = None, every: str | None = None,
+) -> StreamingQuery:
+    """Start the stream that maintains ``tables`` under ``out_dir``, where its checkpoint lies too.
+
+    ``tables`` may name diagnoses, history, tray_days, control (needs
+    ``setpoints``), windows and tray_diagnoses; packets are always kept.  The
+    query ends when it has read all files, or goes on in steps of ``every``.
+    """
+    def stream(name: str, folder: str) -> DataFrame:
+        reader = spark.readStream.schema(SCHEMAS[name])
+        return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
+
+    events = _events(stream("sensor_packets", packets_dir), stream("camera_frames", frames_dir))
+    writer = events.writeStream.foreachBatch(_renew(out_dir, tables, setpoints)).option(
+        "checkpointLocation", f"{out_dir}/checkpoint")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+# ------------------------------------------------------------------- readers
+
+def readings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One validated reading per packet."""
+    return _readings(current_rows(spark, out_dir, "packets"))
+
+
+def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Packets whose payload is not a JSON object."""
+    return current_rows(spark, out_dir, "packets").where("NOT parsed").select("tray_id", "seq", "payload")
+
+
+def diagnoses(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One diagnosis per camera frame."""
+    return current_rows(spark, out_dir, "diagnoses").select(
+        "frame_id", "tray_id", "ts", "reading_seq", "fused", "diagnosis_id", "diagnosis", "source")
+
+
+def monitoring_windows(spark: SparkSession, out_dir: str, delay_seconds: float | None = None) -> DataFrame:
+    """Each tray's last diagnosis per monitoring window.
+
+    With ``delay_seconds``, only windows that ended that long before the newest
+    frame: those still open are held back.  Without it, all, as after the end
+    of a finite input.
+    """
+    windows = current_rows(spark, out_dir, "windows").drop("day")
+    if delay_seconds is None:
+        return windows
+    newest = current_rows(spark, out_dir, "diagnoses").agg(F.max("ts").alias("newest"))
+    return windows.join(F.broadcast(newest), seconds_between(F.col("newest"), F.col("window_end")) >= delay_seconds).drop("newest")
+
+
+def hourly_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Count, mean and range of every sensor value per tray and hour."""
+    return current_rows(spark, out_dir, "history").drop("day")
+
+
+def latest_readings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest reading of each tray."""
+    days = current_rows(spark, out_dir, "tray_days")
+    return days.groupBy("tray_id").agg(F.max_by("latest", "day").alias("latest")).select("tray_id", "latest.*")
+
+
+def dashboard(spark: SparkSession, out_dir: str, trays: DataFrame) -> DataFrame:
+    """Per tray: each field's last value, the time of its last reading and its last diagnosis."""
+    values = current_rows(spark, out_dir, "tray_days").groupBy("tray_id").agg(
+        F.max("latest.device_ts").alias("as_of"), *[F.max(f).getField("value").alias(f) for f in SENSOR_FIELDS])
+    last = current_rows(spark, out_dir, "tray_diagnoses").groupBy("tray_id").agg(F.max("last").alias("last"))
+    return trays.select("tray_id", "farm_id").join(values, "tray_id", "left").join(last, "tray_id", "left").select(
+        "tray_id", "farm_id", "as_of", *SENSOR_FIELDS,
+        F.col("last.diagnosis").alias("diagnosis"), F.col("last.ts").alias("diagnosis_ts"))
+
+
+def control_signal(spark: SparkSession, out_dir: str, kp: float, ki: float) -> DataFrame:
+    """Proportional-integral signal; each day's integrals go on from those of the days before."""
+    steps = current_rows(spark, out_dir, "control")
+    keys, order = ["tray_id", "variable"], F.struct("device_ts", "seq")
+    days = Window.partitionBy(*keys).orderBy("day")
+    gap = F.col("first.error") * seconds_between(F.col("first.device_ts"), F.lag("last.device_ts").over(days))
+    carried = (
+        steps.groupBy(*keys, "day").agg(
+            F.min(F.struct("device_ts", "seq", "error")).alias("first"),
+            F.max(F.struct("device_ts", "seq", "day_integral")).alias("last"))
+        .withColumn("gap", F.coalesce(gap, F.lit(0.0)))
+        .withColumn("carried", F.sum(F.col("gap") + F.col("last.day_integral")).over(
+            days.rowsBetween(Window.unboundedPreceding, 0)) - F.col("last.day_integral"))
+        .select(*keys, "day", "carried")
+    )
+    integral = F.col("carried") + F.col("day_integral")
+    return steps.join(carried, [*keys, "day"]).select(
+        *keys, "seq", "device_ts", "error", integral.alias("integral"),
+        (F.lit(kp) * F.col("error") + F.lit(ki) * integral).alias("control"))

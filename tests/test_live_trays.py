@@ -1,0 +1,71 @@
+"""Streamed tray tables equal their batch results: several micro-batches, late rows, a restart."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from conftest import assert_same_rows, duck
+from leafline.plans import live_trays, sensors
+from leafline.sources.tables import read_table
+from leafline.streaming import tray_tables
+
+
+@pytest.fixture(scope="module")
+def kept(spark, sf0001, tmp_path_factory):
+    """All tables after half the files, a restart, and the other half, one file at a time."""
+    root = str(tmp_path_factory.mktemp("trays"))
+    halves = {}
+    for name in ("sensor_packets", "camera_frames"):
+        halves[name] = read_table(spark, sf0001, name).randomSplit([0.5, 0.5], seed=4)
+    for half in (0, 1):
+        for name, parts in halves.items():
+            parts[half].repartition(2 - half).write.mode("append").parquet(os.path.join(root, name))
+        tray_tables.start_tray_tables(
+            spark, os.path.join(root, "sensor_packets"), os.path.join(root, "camera_frames"), os.path.join(root, "out"),
+            ("diagnoses", *tray_tables.FROM_READINGS, *tray_tables.FROM_DIAGNOSES),
+            sensors.farm_setpoints_by_tray(spark, sf0001), max_files=1,
+        ).awaitTermination()
+    return os.path.join(root, "out")
+
+
+def _same(got, expected):
+    assert_same_rows(got.select(*expected.columns), [r.asDict() for r in expected.collect()], expected.columns)
+
+
+def test_readings(spark, sf0001, kept):
+    _same(tray_tables.readings(spark, kept), sensors.sensor_readings(spark, sf0001))
+    _same(tray_tables.quarantine(spark, kept), sensors.sensor_quarantine(spark, sf0001))
+
+
+def test_latest_and_dashboard(spark, sf0001, kept):
+    _same(tray_tables.latest_readings(spark, kept), sensors.tray_latest_reading(spark, sf0001))
+    _same(tray_tables.dashboard(spark, kept, read_table(spark, sf0001, "trays")), sensors.dashboard_state(spark, sf0001))
+
+
+def test_diagnoses_and_windows(spark, sf0001, kept):
+    _same(tray_tables.diagnoses(spark, kept), sensors.tray_diagnoses(spark, sf0001))
+    windows = sensors.tray_monitoring_windows(spark, sf0001)
+    _same(tray_tables.monitoring_windows(spark, kept), windows)
+    closed = tray_tables.monitoring_windows(spark, kept, delay_seconds=600).count()
+    assert 0 < closed < windows.count()
+
+
+def test_control_signal(spark, sf0001, kept):
+    _same(tray_tables.control_signal(spark, kept, **sensors.PI_GAINS), sensors.tray_pi_signal(spark, sf0001))
+
+
+def test_history(spark, sf0001, kept):
+    expected = duck(sensors.SENSOR_HISTORY_SQL, sf0001)
+    assert_same_rows(tray_tables.hourly_history(spark, kept), expected)
+
+
+def test_job_over_the_table_folder(spark, sf0001, scratch):
+    _same(live_trays.latest_readings(spark, sf0001, os.path.join(scratch, "out")), sensors.tray_latest_reading(spark, sf0001))
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_health_episodes(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same_rows(sensors.health_episodes(spark, folder), duck(sensors.TRAY_HEALTH_EPISODES_SQL, folder))
