@@ -11,21 +11,25 @@ from __future__ import annotations
 
 import json
 import math
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from leafline.functions.columns import clamp, nan_to_null
 from leafline.functions.normal import SCORE_LIMIT, norm_cdf, norm_ppf
 from leafline.operators.ordering import hash_order_key, rank_within_groups
 
-# Beyond this many entries a code dictionary is joined instead of inlined.
-_INLINE_DICTIONARY_LIMIT = 5000
+# Ranges into which a column's values are cut to be ranked side by side.
+_RANK_RANGES = 256
 
 
 def nulls_for_nan(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -81,40 +85,28 @@ def fit_codes(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
 
 
 def encode_column(
-    spark: SparkSession, df: DataFrame, column: str, values: Sequence, out_col: str, dtype: str
+    spark: SparkSession, df: DataFrame, column: str, values: Sequence, out_col: str
 ) -> DataFrame:
     """Add ``out_col`` = code of ``column`` in the fitted dictionary.
 
     An unseen non-null value raises an error at execution time, as a model
     must never score a category it was not trained on.
     """
-    if len(values) <= _INLINE_DICTIONARY_LIMIT:
-        dictionary = F.array(*[F.lit(v).cast(dtype) for v in values]) if values else F.array().cast(f"array<{dtype}>")
-        code = (F.array_position(dictionary, F.col(column)) - 1).cast("int")
-        checked = F.when(F.col(column).isNull(), F.lit(None).cast("int")).when(
-            code >= 0, code
-        ).otherwise(F.raise_error(F.concat(F.lit(f"unseen value in {column}: "), F.col(column).cast("string"))).cast("int"))
-        return df.withColumn(out_col, checked)
-    table = spark.createDataFrame(
-        [(v, i) for i, v in enumerate(values)],
-        T.StructType([T.StructField("_value", df.schema[column].dataType), T.StructField(out_col, T.IntegerType())]),
-    )
-    joined = df.join(table, df[column].eqNullSafe(table["_value"]), "left").drop("_value")
-    return joined.withColumn(
-        out_col,
-        F.when(F.col(column).isNull() | F.col(out_col).isNotNull(), F.col(out_col)).otherwise(
-            F.raise_error(F.concat(F.lit(f"unseen value in {column}: "), F.col(column).cast("string"))).cast("int")
-        ),
-    )
+    types = pa.schema([("_value", to_arrow_type(df.schema[column].dataType)), (out_col, pa.int32())])
+    # From an Arrow table Spark knows the dictionary's size and can choose the join by it.
+    table = spark.createDataFrame(pa.table([list(values), range(len(values))], schema=types))
+    unseen = F.raise_error(F.concat(F.lit(f"unseen value in {column}: "), F.col(column).cast("string"))).cast("int")
+    return df.join(table, F.col(column) == F.col("_value"), "left").withColumn(
+        out_col, F.when(F.col(column).isNull() | F.col(out_col).isNotNull(), F.col(out_col)).otherwise(unseen)
+    ).drop("_value")
 
 
 def encode_labels(
     spark: SparkSession, df: DataFrame, codes: Mapping[str, Sequence], suffix: str = "_code"
 ) -> DataFrame:
     """Add ``<column><suffix>`` codes for every fitted dictionary."""
-    types = dict(df.dtypes)
     for c, values in codes.items():
-        df = encode_column(spark, df, c, values, c + suffix, types[c])
+        df = encode_column(spark, df, c, values, c + suffix)
     return df
 
 
@@ -158,50 +150,60 @@ def fit_quantiles(
 ) -> QuantileModel:
     """Fit m = min(max_knots, n) knots per column, n its non-null count.
 
-    Exact knots interpolate linearly between order statistics at p*(n-1);
-    the order statistics come from ``percentile_disc``, whose buffer holds one
-    counter per distinct value.
+    Exact knots interpolate linearly between the values at ranks around
+    p*(n-1); see ``_values_at_ranks``.
     ``approximate=True`` uses ``percentile_approx`` whose buffer is bounded by
     ``accuracy`` regardless of the data, for very large tables.
     """
-    counts = df.agg(*[F.count(nan_to_null(c)).alias(c) for c in cols]).first()
-    aggs = []
-    plans: dict[str, list[tuple[int, int, int, int]]] = {}
-    for c in cols:
-        n = int(counts[c])
-        m = min(max_knots, n)
-        if m == 0:
-            continue
-        value = nan_to_null(c)
-        if approximate:
-            probs = [0.0] if m == 1 else [i / (m - 1) for i in range(m)]
-            aggs.append(F.percentile_approx(value, probs, accuracy).cast("array<double>").alias(c))
-            continue
-        # Knot i sits at position i*(n-1)/(m-1) between two order statistics.
-        # percentile_disc returns stored values (the element of 0-based rank r
-        # for probability (r + 0.5)/n, robust to rounding), so fetch the order
-        # statistics exactly and interpolate here with integer positions.
-        steps = max(m - 1, 1)
-        plan = [divmod(i * (n - 1), steps) for i in range(m)]
-        ranks = sorted({lo for lo, _ in plan} | {min(lo + 1, n - 1) for lo, _ in plan})
-        where = {r: j for j, r in enumerate(ranks)}
-        plans[c] = [(rem, steps, where[lo], where[min(lo + 1, n - 1)]) for lo, rem in plan]
-        probs = ", ".join(repr((r + 0.5) / n) for r in ranks)
-        sql_value = f"CASE WHEN isnan(`{c}`) THEN NULL ELSE `{c}` END"
-        aggs.append(F.expr(f"percentile_disc(array({probs})) WITHIN GROUP (ORDER BY {sql_value})").alias(c))
-    row = df.agg(*aggs).first() if aggs else None
-    knots: dict[str, list[float]] = {}
-    for c in cols:
-        if int(counts[c]) == 0:
-            knots[c] = []
-        elif approximate:
-            knots[c] = [float(v) for v in row[c]]
-        else:
-            stats = [float(v) for v in row[c]]
-            knots[c] = [_lerp(stats[a], stats[b], num / den) for num, den, a, b in plans[c]]
+    df = df.select(*[nan_to_null(c).alias(c) for c in cols])
+    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
+    sizes = {c: min(max_knots, n) for c, n in counts.items()}
+    filled = [c for c in cols if sizes[c]]
+    knots: dict[str, list[float]] = {c: [] for c in cols}
+    if approximate and filled:
+        row = df.agg(*[F.percentile_approx(
+            c, [i / max(sizes[c] - 1, 1) for i in range(sizes[c])], accuracy).cast("array<double>").alias(c) for c in filled]).first()
+        knots.update({c: list(row[c]) for c in filled})
+    elif filled:
+        # Knot i sits at position i*(n-1)/(m-1), between two ranks.
+        places = {c: [divmod(i * (counts[c] - 1), max(sizes[c] - 1, 1)) for i in range(sizes[c])] for c in filled}
+        ranks = {c: sorted({min(lo + up, counts[c] - 1) for lo, _ in places[c] for up in (0, 1)}) for c in filled}
+        at = _values_at_ranks(df, ranks)
+        for c in filled:
+            knots[c] = [_lerp(at[c, lo], at[c, min(lo + 1, counts[c] - 1)], rest / max(sizes[c] - 1, 1)) for lo, rest in places[c]]
     return QuantileModel(knots=knots)
 
 
+def _values_at_ranks(df: DataFrame, ranks: Mapping[str, Sequence[int]]) -> dict[tuple[str, int], float]:
+    """The values that stand at the given 0-based ranks of each column's sorted values, exactly.
+
+    Approximate quantiles cut each column into ranges.  Rows are counted per
+    value and ranked inside their range, so no task holds all values of a
+    column; only the values at the wanted ranks come back.
+    """
+    cols = list(ranks)
+    shares = [i / _RANK_RANGES for i in range(1, _RANK_RANGES)]
+    cuts = df.agg(*[F.percentile_approx(c, shares, 10_000).alias(c) for c in cols]).first()
+    splits = [[-math.inf, *sorted({float(v) for v in cuts[c] if math.isfinite(v)}), math.inf] for c in cols]
+    ranges = [f"_range_{i}" for i in range(len(cols))]
+    cut = Bucketizer(splitsArray=splits, inputCols=cols, outputCols=ranges, handleInvalid="keep").transform(df)
+    values = cut.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(r).alias("range"), F.col(c).alias("value")) for c, r in zip(cols, ranges)
+    ]))).where("value IS NOT NULL").groupBy("name", "range", "value").agg(F.count(F.lit(1)).alias("n"))
+    starts, before = {}, dict.fromkeys(cols, 0)
+    for row in values.groupBy("name", "range").agg(F.sum("n").alias("n")).orderBy("name", "range").collect():
+        starts[row.name, row.range] = (before[row.name], before[row.name] + row.n)
+        before[row.name] += row.n
+    wanted = [(c, r, [k - lo for k in ranks[c][bisect_left(ranks[c], lo):bisect_left(ranks[c], hi)]])
+              for (c, r), (lo, hi) in starts.items()]
+    asked = df.sparkSession.createDataFrame(wanted, "name string, range double, ranks array<long>")
+    upto = F.sum("n").over(Window.partitionBy("name", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    # One row per range: at most 256 a column, so it may be broadcast.
+    found = values.withColumn("upto", upto).join(F.broadcast(asked), ["name", "range"]).select(
+        "name", "range", "value", F.explode(F.filter("ranks", lambda k: (k < F.col("upto")) & (k >= F.col("upto") - F.col("n")))).alias("rank"))
+    return {(r.name, starts[r.name, r.range][0] + r["rank"]): float(r.value) for r in found.collect()}
+
+
 def _lerp(a: float, b: float, t: float) -> float:
     """a + (b - a) * t, exact at both ends and for equal neighbours."""
     if t == 0.0 or a == b:
