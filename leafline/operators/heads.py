@@ -6,19 +6,22 @@ ReLU -> 1, sigmoid), sensor (7 -> 64, ReLU -> 64, ReLU) and fused
 the arg-max of the fused logits.  The loss is 0.4 * CE(visual) + 0.5 *
 CE(fused) + 0.1 * MSE(intensity).
 
-Training is data-parallel: every epoch broadcasts the weights, each
-partition runs shuffled mini-batch AdamW steps on its own rows, and the
-driver averages the partitions' weights by row count.  Only weights (model
-sized) travel; rows never leave their partition.
+Training is data-parallel.  A seeded hash of its path puts every row into a
+group; each epoch the groups run mini-batch AdamW steps over their rows in a new
+seeded order, starting from the same weights, and Spark averages the groups'
+weights by row count.  A task holds one Arrow batch of rows, the driver one set
+of weights, and the result does not depend on how rows are partitioned.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,29 +137,28 @@ def gradients(p: dict, c: dict, y: np.ndarray, target: np.ndarray) -> dict:
     return g
 
 
-def adamw_epoch(p: dict, x, s, y, t, rng, lr=1e-4, decay=1e-4, batch=32, clip=1.0):
-    """One pass of shuffled mini-batch AdamW with gradient-norm clipping; returns batch losses."""
-    m = {k: np.zeros_like(v) for k, v in p.items()}
-    v2 = {k: np.zeros_like(v) for k, v in p.items()}
-    order = rng.permutation(len(y))
-    losses = []
-    step = 0
-    for start in range(0, len(y), batch):
-        idx = order[start:start + batch]
-        c = forward(p, x[idx], s[idx])
-        losses.append(multitask_loss(c, y[idx], t[idx]))
-        g = gradients(p, c, y[idx], t[idx])
-        norm = np.sqrt(sum(float((gv ** 2).sum()) for gv in g.values()))
-        scale = min(1.0, clip / (norm + 1e-6))
-        step += 1
-        for k in p:
+class AdamW:
+    """AdamW with gradient-norm clipping over mini-batches given one after the other."""
+
+    def __init__(self, params: dict, lr: float, decay: float = 1e-4, clip: float = 1.0):
+        self.params = {k: v.copy() for k, v in params.items()}
+        self.lr, self.decay, self.clip, self.steps = lr, decay, clip, 0
+        self.m = {k: np.zeros_like(v) for k, v in params.items()}
+        self.v = {k: np.zeros_like(v) for k, v in params.items()}
+
+    def step(self, x: np.ndarray, s: np.ndarray, y: np.ndarray, t: np.ndarray) -> float:
+        """Take one step; returns the batch's loss before it."""
+        c = forward(self.params, x, s)
+        g = gradients(self.params, c, y, t)
+        scale = min(1.0, self.clip / (np.sqrt(sum(float((v ** 2).sum()) for v in g.values())) + 1e-6))
+        self.steps += 1
+        for k, p in self.params.items():
             gk = g[k] * scale
-            m[k] = 0.9 * m[k] + 0.1 * gk
-            v2[k] = 0.999 * v2[k] + 0.001 * gk * gk
-            mh = m[k] / (1 - 0.9 ** step)
-            vh = v2[k] / (1 - 0.999 ** step)
-            p[k] = p[k] * (1 - lr * decay) - lr * mh / (np.sqrt(vh) + 1e-8)
-    return losses
+            self.m[k] = 0.9 * self.m[k] + 0.1 * gk
+            self.v[k] = 0.999 * self.v[k] + 0.001 * gk * gk
+            mean, spread = self.m[k] / (1 - 0.9 ** self.steps), self.v[k] / (1 - 0.999 ** self.steps)
+            self.params[k] = p * (1 - self.lr * self.decay) - self.lr * mean / (np.sqrt(spread) + 1e-8)
+        return multitask_loss(c, y, t)
 
 
 def _flatten(p: dict) -> np.ndarray:
@@ -178,8 +180,8 @@ def _arrays(b: pd.DataFrame, sensors: int):
     return x, s
 
 
-def score(spark: SparkSession, df: DataFrame, params: dict, sensors: int = 7) -> DataFrame:
-    """Visual and fused logits, intensity, fused probabilities and prediction per row."""
+def score(spark: SparkSession, df: DataFrame, params: dict, sensors: int = 7, keep: Sequence[str] = ()) -> DataFrame:
+    """Visual and fused logits, intensity, fused probabilities and prediction per row, with the columns ``keep``."""
     bc = spark.sparkContext.broadcast(params)
 
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,6 +194,7 @@ def score(spark: SparkSession, df: DataFrame, params: dict, sensors: int = 7) ->
             probs = _softmax(c["fused"])
             yield pd.DataFrame({
                 "path": b["path"],
+                **{k: b[k] for k in keep},
                 "visual_logits": list(c["visual"]),
                 "fused_logits": list(c["fused"]),
                 "intensity": c["intensity"],
@@ -201,64 +204,76 @@ def score(spark: SparkSession, df: DataFrame, params: dict, sensors: int = 7) ->
 
     schema = T.StructType([
         T.StructField("path", T.StringType()),
+        *[df.schema[k] for k in keep],
         T.StructField("visual_logits", T.ArrayType(T.DoubleType())),
         T.StructField("fused_logits", T.ArrayType(T.DoubleType())),
         T.StructField("intensity", T.DoubleType()),
         T.StructField("probs", T.ArrayType(T.DoubleType())),
         T.StructField("pred_id", T.IntegerType()),
     ])
-    cols = ["path", "embedding"] + (["sensor"] if "sensor" in df.columns else [])
+    cols = ["path", *keep, "embedding"] + (["sensor"] if "sensor" in df.columns else [])
     return df.select(*cols).mapInPandas(fn, schema)
 
 
+def _train_group(batches: Iterator[pd.DataFrame], params: dict, lr: float, size: int, sensors: int) -> Iterator[pd.DataFrame]:
+    """Steps over rows that come sorted by group; each group's last row carries its weights and row count."""
+    group, opt, rest, rows, number = None, None, None, 0, 0
+
+    def step(b: pd.DataFrame) -> pd.DataFrame:
+        x, s = _arrays(b, sensors)
+        loss = opt.step(x, s, b["label_id"].to_numpy().astype(int), b["intensity"].to_numpy().astype(float))
+        return pd.DataFrame({"part": [group], "batch": [number], "loss": [loss], "n": [None], "weights": [None]})
+
+    def finish() -> Iterator[pd.DataFrame]:
+        if rest is not None and len(rest):
+            yield step(rest)
+        if group is not None:
+            yield pd.DataFrame({"part": [group], "batch": [None], "loss": [None], "n": [rows], "weights": [_flatten(opt.params)]})
+
+    for batch in batches:
+        for key, part in batch.groupby("part", sort=False):
+            if key != group:
+                yield from finish()
+                group, opt, rest, rows, number = int(key), AdamW(params, lr), None, 0, 0
+            rows += len(part)
+            rest = part if rest is None else pd.concat([rest, part])
+            while len(rest) >= size:
+                yield step(rest.iloc[:size])
+                rest, number = rest.iloc[size:], number + 1
+    yield from finish()
+
+
 def fit(
-    spark: SparkSession, train: DataFrame, val: DataFrame, width: int, epochs: int = 20, lr: float = 1e-3,
-    seed: int = 42, classes: int = 7, sensors: int = 7,
-) -> tuple[dict, int, list[tuple], list[tuple]]:
+    spark: SparkSession, train: DataFrame, val: DataFrame, width: int, out_dir: str, epochs: int = 20, lr: float = 1e-3,
+    seed: int = 42, classes: int = 7, sensors: int = 7, batch: int = 32, group_rows: int = 100_000,
+) -> tuple[dict, int, list[tuple]]:
     """Train the heads; keep the epoch with the best validation accuracy (earliest on ties).
 
-    Returns the best weights, its epoch, batch-loss log rows and per-epoch
-    validation rows (epoch, correct, total).
+    Tasks write the loss of every batch to ``out_dir``/batch_log.  Returns the
+    best weights, their epoch and a row (epoch, correct, total) per epoch.
+    There is one group for every ``group_rows`` training rows.
     """
     params = init_params(width, sensors, classes, seed)
-    train = train.select("path", "embedding", "label_id", "intensity").persist()
+    groups = max(1, math.ceil(train.count() / group_rows))
+    train = train.select("path", "embedding", "label_id", "intensity", F.pmod(F.xxhash64(F.lit(seed), "path"), F.lit(groups)).alias("part"))
     best, best_epoch, best_acc = params, 0, -1.0
-    batch_log, val_log = [], []
-    schema = "epoch int, part long, batch int, loss double, n long, weights array<double>"
+    val_log = []
     for epoch in range(1, epochs + 1):
         bc = spark.sparkContext.broadcast(params)
-
-        def fn(batches: Iterator[pd.DataFrame], _epoch=epoch, _bc=bc) -> Iterator[pd.DataFrame]:
-            frames = [b for b in batches if len(b)]
-            if not frames:
-                return
-            b = pd.concat(frames)
-            p = {k: v.copy() for k, v in _bc.value.items()}
-            x, s = _arrays(b, sensors)
-            y = b["label_id"].to_numpy().astype(int)
-            t = b["intensity"].to_numpy().astype(float)
-            key = zlib.crc32("|".join(sorted(b["path"])[:3]).encode())
-            rng = np.random.default_rng([seed, _epoch, key])
-            losses = adamw_epoch(p, x, s, y, t, rng, lr=lr)
-            yield pd.DataFrame({
-                "epoch": [_epoch] * len(losses), "part": [key] * len(losses), "batch": list(range(len(losses))),
-                "loss": losses, "n": [len(y)] * len(losses),
-                "weights": [_flatten(p).tolist()] + [None] * (len(losses) - 1),
-            })
-
-        rows = train.mapInPandas(fn, schema).collect()
-        batch_log.extend((r.epoch, r.part, r.batch, r.loss) for r in rows)
-        parts = [(np.asarray(r.weights), r.n) for r in rows if r.weights is not None]
-        total = sum(n for _, n in parts)
-        flat = sum(w * n for w, n in parts) / total
-        params = _unflatten(flat, params)
-        scored = score(spark, val.select("path", "embedding"), params).join(val.select("path", "label_id"), on="path")
-        res = scored.agg(F.count_if(F.col("pred_id") == F.col("label_id")).alias("c"), F.count(F.lit(1)).alias("n")).first()
-        correct, count = int(res.c or 0), int(res.n or 0)
-        val_log.append((epoch, correct, count))
-        acc = correct / max(count, 1)
-        if acc > best_acc:
-            best, best_epoch, best_acc = {k: v.copy() for k, v in params.items()}, epoch, acc
+        ordered = train.withColumn("order", F.xxhash64(F.lit(seed), F.lit(epoch), "path")).repartition(
+            groups, "part").sortWithinPartitions("part", "order", "path")
+        steps = ordered.mapInPandas(
+            lambda batches, _bc=bc: _train_group(batches, _bc.value, lr, batch, sensors),
+            "part long, batch long, loss double, n long, weights array<double>")
+        log = f"{out_dir}/batch_log/epoch={epoch}"
+        steps.write.parquet(log)
+        trained = spark.read.parquet(log).where("weights IS NOT NULL")
+        mean = trained.select(Summarizer.mean(array_to_vector("weights"), F.col("n").cast("double"))).first()[0]
+        params = _unflatten(mean.toArray(), params)
+        res = score(spark, val, params, sensors, keep=["label_id"]).agg(
+            F.count_if(F.col("pred_id") == F.col("label_id")).alias("c"), F.count(F.lit(1)).alias("n")).first()
+        val_log.append((epoch, res.c, res.n))
+        if res.c / max(res.n, 1) > best_acc:
+            best, best_epoch, best_acc = params, epoch, res.c / max(res.n, 1)
         bc.unpersist()
-    train.unpersist()
-    return best, best_epoch, batch_log, val_log
+    return best, best_epoch, val_log

@@ -61,11 +61,8 @@ def fit_health_heads(spark: SparkSession, tables_dir: str, epochs: int = 20, out
     out_dir = out_dir or job_folder(spark, "health_heads")
     data = labeled_embeddings(spark, tables_dir).persist()
     width = _width(data)
-    best, best_epoch, batch_log, val_log = heads.fit(
-        spark, data.where("split = 'train'"), data.where("split = 'val'"), width, epochs=epochs
-    )
-    spark.createDataFrame(batch_log, "epoch int, part long, batch int, loss double").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "batch_log")
+    best, _, val_log = heads.fit(
+        spark, data.where("split = 'train'"), data.where("split = 'val'"), width, out_dir, epochs=epochs
     )
     spark.createDataFrame(val_log, "epoch int, val_correct long, val_total long").write.mode("overwrite").parquet(
         os.path.join(out_dir, "val_log")
@@ -74,9 +71,7 @@ def fit_health_heads(spark: SparkSession, tables_dir: str, epochs: int = 20, out
         [(k, v.shape[0], v.shape[1] if v.ndim > 1 else 1, v.ravel().tolist()) for k, v in best.items()],
         "name string, rows int, cols int, values array<double>",
     ).write.mode("overwrite").parquet(os.path.join(out_dir, "checkpoint"))
-    test = data.where("split = 'test'")
-    scored = heads.score(spark, test.select("path", "embedding"), best).join(test.select("path", "label_id"), on="path")
-    out = scored.select("path", "label_id", "pred_id", "probs")
+    out = heads.score(spark, data.where("split = 'test'"), best, keep=["label_id"]).select("path", "label_id", "pred_id", "probs")
     out.write.mode("overwrite").parquet(os.path.join(out_dir, "test_predictions"))
     data.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "test_predictions"))
@@ -91,19 +86,21 @@ def load_checkpoint(spark: SparkSession, path: str) -> dict:
     return out
 
 
-def evaluate_health_heads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train, reload the best checkpoint, score the test split and write the three reports.
+def evaluate_health_heads(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Load the best checkpoint, score the test split and write the three reports.
 
-    Returns the classification report; the confusion matrix and per-class
-    accuracy are written beside it.
+    Without the ``model_dir`` of an earlier training, one is run first.  Returns
+    the classification report; the confusion matrix and per-class accuracy are
+    written beside it.
     """
     out_dir = out_dir or job_folder(spark, "health_evaluation")
-    fit_health_heads(spark, tables_dir, out_dir=out_dir)
-    params = load_checkpoint(spark, out_dir)
-    test = labeled_embeddings(spark, tables_dir).where("split = 'test'")
-    scored = heads.score(spark, test.select("path", "embedding"), params).join(
-        test.select("path", F.col("label_id").alias("true_id")), on="path"
-    )
+    if model_dir is None:
+        fit_health_heads(spark, tables_dir, out_dir=out_dir)
+    params = load_checkpoint(spark, model_dir or out_dir)
+    test = labeled_embeddings(spark, tables_dir).where("split = 'test'").withColumnRenamed("label_id", "true_id")
+    scored = heads.score(spark, test, params, keep=["true_id"])
     matrix = evaluation.confusion_matrix(spark, scored)
     matrix.write.mode("overwrite").parquet(os.path.join(out_dir, "confusion_matrix"))
     evaluation.per_class_accuracy(spark, spark.read.parquet(os.path.join(out_dir, "confusion_matrix"))).write.mode(

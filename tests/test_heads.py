@@ -39,7 +39,22 @@ def test_loss_with_zero_logits():
 
 def test_fit_heads_predicts_test_split(spark, sf001, scratch):
     out = health_model.fit_health_heads(spark, sf001, epochs=5, out_dir=scratch).toPandas()
+    assert (out.label_id == out.pred_id).mean() >= 0.95
     assert out.path.is_unique
     assert all(abs(sum(p) - 1) < 1e-9 for p in out.probs)
     log = spark.read.parquet(scratch + "/val_log").count()
     assert log == 5
+    losses = spark.read.parquet(scratch + "/batch_log").where("loss IS NOT NULL").groupBy("epoch").avg("loss").toPandas()
+    by_epoch = losses.set_index("epoch")["avg(loss)"]
+    assert by_epoch[5] < by_epoch[1]
+    report = health_model.evaluate_health_heads(spark, sf001, out_dir=scratch + "/reports", model_dir=scratch).toPandas()
+    assert len(report) and spark.read.parquet(scratch + "/reports/confusion_matrix").groupBy().sum().count() == 1
+
+
+def test_training_does_not_depend_on_partitions(spark, sf0001, scratch):
+    data = health_model.labeled_embeddings(spark, sf0001)
+    train, val = data.where("split = 'train'"), data.where("split = 'val'")
+    weights = [
+        heads.fit(spark, train.repartition(n), val, 576, f"{scratch}/{n}", epochs=2, group_rows=20)[0] for n in (1, 5)
+    ]
+    assert all(np.allclose(weights[0][k], weights[1][k], rtol=0, atol=1e-9) for k in weights[0])
