@@ -96,6 +96,8 @@ def decode_png(data: bytes) -> tuple[np.ndarray, int]:
         crc = struct.unpack(">I", data[pos + 8 + length:end])[0]
         if zlib.crc32(kind + body) & 0xFFFFFFFF != crc:
             raise PngError("bad chunk checksum")
+        if (kind == b"IHDR" and length != 13) or (kind == b"PLTE" and length % 3):
+            raise PngError("malformed header or palette")
         if kind == b"IHDR":
             header = struct.unpack(">IIBBBBB", body)
         elif kind == b"PLTE":

@@ -97,17 +97,21 @@ def validation_mask(id_col: str, fraction: float = 0.15, seed: int = 7):
 
 def train_mlp(
     train: DataFrame, valid: DataFrame, n_in: int, n_out: int, hidden: Sequence[int] = (64, 32),
-    max_epochs: int = 50, patience: int = 10, iters_per_epoch: int = 10, seed: int = 42,
+    max_epochs: int = 50, patience: int = 1, round_epochs: int = 10, seed: int = 42,
 ) -> tuple[MultilayerPerceptronClassificationModel, list[tuple[int, float]]]:
-    """Fit in rounds (epochs) from the previous weights; keep the best by validation accuracy."""
+    """Fit in rounds from the previous weights, ``max_epochs`` passes in all; keep the best by validation accuracy.
+
+    Training stops after ``patience`` rounds that did not raise the accuracy.
+    """
     layers = [n_in, *hidden, n_out]
     train = train.select("x", F.col("label_id").cast("double").alias("label")).persist()
     valid = valid.select("x", F.col("label_id").cast("double").alias("label")).persist()
     weights = None
     best, best_acc, since, history = None, -1.0, 0, []
-    for epoch in range(1, max_epochs + 1):
+    for done in range(0, max_epochs, round_epochs):
+        passes = min(round_epochs, max_epochs - done)
         est = MultilayerPerceptronClassifier(
-            layers=layers, featuresCol="x", labelCol="label", maxIter=iters_per_epoch, seed=seed, blockSize=128,
+            layers=layers, featuresCol="x", labelCol="label", maxIter=passes, seed=seed, blockSize=128,
             tol=1e-9,
         )
         if weights is not None:
@@ -116,7 +120,7 @@ def train_mlp(
         weights = model.weights
         scored = model.transform(valid)
         acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
-        history.append((epoch, float(acc)))
+        history.append((done + passes, float(acc)))
         if acc > best_acc:
             best, best_acc, since = model, acc, 0
         else:

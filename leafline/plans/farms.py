@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.functions.vocab import CROPS
 from leafline.operators import farms
+from leafline.session import job_folder
 from leafline.sources.tables import read_table
 
 
-def new_farm_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Default state documents for farms that own trays but have none yet."""
-    return farms.missing_documents(read_table(spark, tables_dir, "trays"), read_table(spark, tables_dir, "farm_docs"))
+def new_farm_documents(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Append a default document for every farm that owns trays but has none; returns those appended.
+
+    With the ``state_dir`` of an earlier run, its documents count as existing.
+    """
+    folder = f"{state_dir or job_folder(spark, 'farm_state')}/documents"
+    docs = read_table(spark, tables_dir, "farm_docs")
+    # An empty write makes the table where there is none yet.
+    docs.limit(0).write.mode("append").parquet(folder)
+    known = docs.unionByName(spark.read.schema(docs.schema).parquet(folder))
+    run = f"{folder}-new/{uuid.uuid4().hex}"
+    farms.missing_documents(read_table(spark, tables_dir, "trays"), known).write.parquet(run)
+    new = spark.read.schema(docs.schema).parquet(run)
+    new.write.mode("append").parquet(folder)
+    return new
 
 
 def crop_selection_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,11 +34,6 @@ def crop_selection_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return farms.selection_changes(read_table(spark, tables_dir, "crop_selections"))
 
 
-def published_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per farm, the crop of its latest selection change: the published prediction."""
-    return farms.last_change(crop_selection_changes(spark, tables_dir))
-
-
 def synced_farm_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every farm's document, created where missing, with its latest published crop."""
     return farms.sync_documents(

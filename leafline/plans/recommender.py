@@ -160,3 +160,21 @@ def crops_for_trays(spark: SparkSession, tables_dir: str) -> DataFrame:
         return values.select("tray_id", F.lit(None).cast("long").alias("model_id"), F.lit(None).cast("string").alias("crop"),
                              F.lit(None).cast("double").alias("probability"))
     return crop_model.match_crops(values, newest)
+
+
+def published_predictions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Write each farm's whole ai_output record after its latest selection change; the last write wins.
+
+    Conditions are those the newest saved model suggests.  Records are only
+    appended and the newest per farm counts, so writing twice changes nothing.
+    """
+    models = read_table(spark, tables_dir, "crop_models")
+    newest = models.agg(F.max_by("model_id", F.struct("saved_at", "model_id")).alias("model_id"))
+    setpoints = crop_model.setpoints_of_saved(models.join(newest, "model_id", "left_semi"))
+    latest = farms.last_change(farms.selection_changes(read_table(spark, tables_dir, "crop_selections"))).select(
+        "farm_id", F.col("updated_ts").alias("ts"), F.col("updated_seq").alias("seq"), F.col("predicted_crop").alias("selected_crop"))
+    folder = f"{state_dir or job_folder(spark, 'farm_state')}/ai_output"
+    publish(latest, setpoints).write.mode("append").parquet(folder)
+    records = spark.read.parquet(folder).groupBy("farm_id").agg(
+        F.max_by(F.struct("ai_output", "ts", "seq"), F.struct("ts", "seq")).alias("r"))
+    return records.select("farm_id", "r.ai_output.predicted_crop", F.col("r.ts").alias("updated_ts"), F.col("r.seq").alias("updated_seq"))
