@@ -141,6 +141,11 @@ def dashboard_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sensor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly count, mean and range of every tray's sensor values."""
+    return sensors.hourly_history(sensor_readings(spark, tables_dir))
+
+
 def health_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each tray's spells of illness, from the first frame that shows it to the next other diagnosis."""
     return sensors.health_episodes(frame_diagnoses(spark, tables_dir))
