@@ -6,26 +6,22 @@ ReLU -> 1, sigmoid), sensor (7 -> 64, ReLU -> 64, ReLU) and fused
 the arg-max of the fused logits.  The loss is 0.4 * CE(visual) + 0.5 *
 CE(fused) + 0.1 * MSE(intensity).
 
-Training is data-parallel.  A seeded hash of its path puts every row into a
-group; each epoch the groups run mini-batch AdamW steps over their rows in a new
-seeded order, starting from the same weights, and Spark averages the groups'
-weights by row count.  A task holds one Arrow batch of rows, the driver one set
-of weights, and the result does not depend on how rows are partitioned.
+Training is data-parallel (see ``training``).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leafline.operators import training
+
 SHAPES = {
     "wv1": ("d", 256), "bv1": (256,), "wv2": (256, "c"), "bv2": ("c",),
     "wi1": ("d", 128), "bi1": (128,), "wi2": (128, 1), "bi2": (1,),
@@ -137,43 +133,6 @@ def gradients(p: dict, c: dict, y: np.ndarray, target: np.ndarray) -> dict:
     return g
 
 
-class AdamW:
-    """AdamW with gradient-norm clipping over mini-batches given one after the other."""
-
-    def __init__(self, params: dict, lr: float, decay: float = 1e-4, clip: float = 1.0):
-        self.params = {k: v.copy() for k, v in params.items()}
-        self.lr, self.decay, self.clip, self.steps = lr, decay, clip, 0
-        self.m = {k: np.zeros_like(v) for k, v in params.items()}
-        self.v = {k: np.zeros_like(v) for k, v in params.items()}
-
-    def step(self, x: np.ndarray, s: np.ndarray, y: np.ndarray, t: np.ndarray) -> float:
-        """Take one step; returns the batch's loss before it."""
-        c = forward(self.params, x, s)
-        g = gradients(self.params, c, y, t)
-        scale = min(1.0, self.clip / (np.sqrt(sum(float((v ** 2).sum()) for v in g.values())) + 1e-6))
-        self.steps += 1
-        for k, p in self.params.items():
-            gk = g[k] * scale
-            self.m[k] = 0.9 * self.m[k] + 0.1 * gk
-            self.v[k] = 0.999 * self.v[k] + 0.001 * gk * gk
-            mean, spread = self.m[k] / (1 - 0.9 ** self.steps), self.v[k] / (1 - 0.999 ** self.steps)
-            self.params[k] = p * (1 - self.lr * self.decay) - self.lr * mean / (np.sqrt(spread) + 1e-8)
-        return multitask_loss(c, y, t)
-
-
-def _flatten(p: dict) -> np.ndarray:
-    return np.concatenate([p[k].ravel() for k in SHAPES])
-
-
-def _unflatten(flat: np.ndarray, like: dict) -> dict:
-    out, pos = {}, 0
-    for k in SHAPES:
-        size = like[k].size
-        out[k] = flat[pos:pos + size].reshape(like[k].shape)
-        pos += size
-    return out
-
-
 def _arrays(b: pd.DataFrame, sensors: int):
     x = np.stack(b["embedding"].to_numpy()).astype(np.float64)
     s = np.stack(b["sensor"].to_numpy()).astype(np.float64) if "sensor" in b else np.zeros((len(b), sensors))
@@ -215,65 +174,36 @@ def score(spark: SparkSession, df: DataFrame, params: dict, sensors: int = 7, ke
     return df.select(*cols).mapInPandas(fn, schema)
 
 
-def _train_group(batches: Iterator[pd.DataFrame], params: dict, lr: float, size: int, sensors: int) -> Iterator[pd.DataFrame]:
-    """Steps over rows that come sorted by group; each group's last row carries its weights and row count."""
-    group, opt, rest, rows, number = None, None, None, 0, 0
-
-    def step(b: pd.DataFrame) -> pd.DataFrame:
-        x, s = _arrays(b, sensors)
-        loss = opt.step(x, s, b["label_id"].to_numpy().astype(int), b["intensity"].to_numpy().astype(float))
-        return pd.DataFrame({"part": [group], "batch": [number], "loss": [loss], "n": [None], "weights": [None]})
-
-    def finish() -> Iterator[pd.DataFrame]:
-        if rest is not None and len(rest):
-            yield step(rest)
-        if group is not None:
-            yield pd.DataFrame({"part": [group], "batch": [None], "loss": [None], "n": [rows], "weights": [_flatten(opt.params)]})
-
-    for batch in batches:
-        for key, part in batch.groupby("part", sort=False):
-            if key != group:
-                yield from finish()
-                group, opt, rest, rows, number = int(key), AdamW(params, lr), None, 0, 0
-            rows += len(part)
-            rest = part if rest is None else pd.concat([rest, part])
-            while len(rest) >= size:
-                yield step(rest.iloc[:size])
-                rest, number = rest.iloc[size:], number + 1
-    yield from finish()
-
-
 def fit(
     spark: SparkSession, train: DataFrame, val: DataFrame, width: int, out_dir: str, epochs: int = 20, lr: float = 1e-3,
     seed: int = 42, classes: int = 7, sensors: int = 7, batch: int = 32, group_rows: int = 100_000,
+    augment: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> tuple[dict, int, list[tuple]]:
     """Train the heads; keep the epoch with the best validation accuracy (earliest on ties).
 
-    Tasks write the loss of every batch to ``out_dir``/batch_log.  Returns the
-    best weights, their epoch and a row (epoch, correct, total) per epoch.
-    There is one group for every ``group_rows`` training rows.
+    ``augment`` turns the training rows into those of an epoch, if they change
+    from one to the next.  Tasks write the loss of every batch to
+    ``out_dir``/batch_log.  Returns the best weights, their epoch and a row
+    (epoch, correct, total) per epoch.  There is one group for every
+    ``group_rows`` training rows.
     """
     params = init_params(width, sensors, classes, seed)
     groups = max(1, math.ceil(train.count() / group_rows))
-    train = train.select("path", "embedding", "label_id", "intensity", F.pmod(F.xxhash64(F.lit(seed), "path"), F.lit(groups)).alias("part"))
+
+    def batch_gradients(p: dict, b: pd.DataFrame) -> tuple[float, dict]:
+        x, s = _arrays(b, sensors)
+        y, t = b["label_id"].to_numpy().astype(int), b["intensity"].to_numpy().astype(float)
+        c = forward(p, x, s)
+        return multitask_loss(c, y, t), gradients(p, c, y, t)
+
     best, best_epoch, best_acc = params, 0, -1.0
     val_log = []
     for epoch in range(1, epochs + 1):
-        bc = spark.sparkContext.broadcast(params)
-        ordered = train.withColumn("order", F.xxhash64(F.lit(seed), F.lit(epoch), "path")).repartition(
-            groups, "part").sortWithinPartitions("part", "order", "path")
-        steps = ordered.mapInPandas(
-            lambda batches, _bc=bc: _train_group(batches, _bc.value, lr, batch, sensors),
-            "part long, batch long, loss double, n long, weights array<double>")
-        log = f"{out_dir}/batch_log/epoch={epoch}"
-        steps.write.parquet(log)
-        trained = spark.read.parquet(log).where("weights IS NOT NULL")
-        mean = trained.select(Summarizer.mean(array_to_vector("weights"), F.col("n").cast("double"))).first()[0]
-        params = _unflatten(mean.toArray(), params)
+        rows = (augment(train, epoch) if augment else train).select("path", "embedding", "label_id", "intensity")
+        params = training.train_epoch(rows, params, batch_gradients, f"{out_dir}/batch_log/epoch={epoch}", epoch, seed, groups, batch, lr)
         res = score(spark, val, params, sensors, keep=["label_id"]).agg(
             F.count_if(F.col("pred_id") == F.col("label_id")).alias("c"), F.count(F.lit(1)).alias("n")).first()
         val_log.append((epoch, res.c, res.n))
         if res.c / max(res.n, 1) > best_acc:
             best, best_epoch, best_acc = params, epoch, res.c / max(res.n, 1)
-        bc.unpersist()
     return best, best_epoch, val_log

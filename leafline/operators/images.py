@@ -31,6 +31,10 @@ ELLIPSE_5X5 = np.array(
 )
 
 
+# Rows that a task hands back to Spark at a time: a 224 x 224 image may take over half a megabyte.
+_ROWS_OUT = 64
+
+
 def as_bgr(height: int, width: int, pixels: bytes) -> np.ndarray:
     return np.frombuffer(pixels, dtype=np.uint8).reshape(int(height), int(width), 3)
 
@@ -51,9 +55,13 @@ def map_images(
                 bgr = as_bgr(rec.height, rec.width, rec.pixels)
                 row = fn(rec.path, bgr, *[getattr(rec, e) for e in extra]) if extra else fn(rec.path, bgr)
                 rows.append(row)
-            yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
+                if len(rows) == _ROWS_OUT:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows = []
+            yield pd.DataFrame(rows, columns=names)
 
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    names = out_schema.fieldNames()
     return images.select(*cols).mapInPandas(run, out_schema)
 
 
@@ -161,6 +169,8 @@ def _resize_weights(n_in: int, n_out: int) -> np.ndarray:
 
 def resize(rgb: np.ndarray, size: int) -> np.ndarray:
     """Resize an (H, W, 3) image to (size, size, 3) float64 with a triangle filter."""
+    if rgb.shape[:2] == (size, size):
+        return rgb.astype(np.float64)
     wy = _resize_weights(rgb.shape[0], size)
     wx = _resize_weights(rgb.shape[1], size)
     img = rgb.astype(np.float64)
@@ -252,6 +262,20 @@ def segment_leaves(images: DataFrame) -> DataFrame:
     return map_images(images, fn, SEGMENTED_SCHEMA)
 
 
+def write_segmented(images: DataFrame, folder: str, keep: DataFrame | None = None) -> DataFrame:
+    """Segment images once for repeated use, spread over at least as many files as there are cores.
+
+    Columns of ``keep`` are joined by path.  The files of small images would
+    otherwise be read back by few tasks, though each image takes long to process.
+    """
+    segmented = segment_leaves(images)
+    if keep is not None:
+        segmented = segmented.join(keep, "path")
+    spark = images.sparkSession
+    segmented.repartition(spark.sparkContext.defaultParallelism, "path").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def resize_normalize(images: DataFrame, size: int = 224) -> DataFrame:
     """Normalized (3, size, size) tensors, flattened channel-first as array<float>."""
     def fn(path, bgr):

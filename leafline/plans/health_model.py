@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.operators import clustering, evaluation, heads, tabular
+from leafline.operators import augmentation, clustering, evaluation, heads, images, tabular, training
+from leafline.operators.encoder import DESCRIPTOR_WIDTH, pooled_descriptor
 from leafline.session import job_folder
 from leafline.sources import leaf_archive
 from leafline.sources.tables import read_table
@@ -67,23 +68,42 @@ def fit_health_heads(spark: SparkSession, tables_dir: str, epochs: int = 20, out
     spark.createDataFrame(val_log, "epoch int, val_correct long, val_total long").write.mode("overwrite").parquet(
         os.path.join(out_dir, "val_log")
     )
-    spark.createDataFrame(
-        [(k, v.shape[0], v.shape[1] if v.ndim > 1 else 1, v.ravel().tolist()) for k, v in best.items()],
-        "name string, rows int, cols int, values array<double>",
-    ).write.mode("overwrite").parquet(os.path.join(out_dir, "checkpoint"))
+    training.save_weights(spark, best, os.path.join(out_dir, "checkpoint"))
     out = heads.score(spark, data.where("split = 'test'"), best, keep=["label_id"]).select("path", "label_id", "pred_id", "probs")
     out.write.mode("overwrite").parquet(os.path.join(out_dir, "test_predictions"))
     data.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "test_predictions"))
 
 
-def load_checkpoint(spark: SparkSession, path: str) -> dict:
-    rows = spark.read.parquet(os.path.join(path, "checkpoint")).collect()
-    out = {}
-    for r in rows:
-        arr = np.asarray(r["values"])
-        out[r["name"]] = arr.reshape(r["rows"], r["cols"]) if r["name"].startswith("w") else arr
-    return out
+def train_health_classifier(spark: SparkSession, tables_dir: str, epochs: int = 20, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Train the heads straight from the labeled images, augmented anew in every epoch.
+
+    Leaves are segmented once; each epoch draws and encodes a new view of every
+    'train' image.  The epoch with the best 'val' accuracy is written to
+    ``out_dir``/checkpoint.  Returns a row per epoch: mean loss, validation
+    counts and whether its weights were kept.
+    """
+    out_dir = out_dir or job_folder(spark, "health_classifier")
+    labeled = leaf_archive.labeled_files(read_table(spark, tables_dir, "leaf_files"))
+    classes = labeled.select("path", "split", "label_id", F.col("intensity").cast("double").alias("intensity"))
+    segmented = images.write_segmented(leaf_archive.decoded_images(labeled), f"{out_dir}/segmented", classes)
+
+    def encoded(rows: DataFrame, epoch: int | None = None) -> DataFrame:
+        def fn(path, bgr, label_id, intensity):
+            view = bgr if epoch is None else augmentation.training_view(bgr, augmentation.draw(seed, epoch, path))
+            return {"path": path, "embedding": pooled_descriptor(view), "label_id": label_id, "intensity": intensity}
+
+        return images.map_images(
+            rows, fn, "path string, embedding array<float>, label_id int, intensity double", extra=["label_id", "intensity"])
+
+    encoded(segmented.where("split = 'val'")).write.parquet(f"{out_dir}/validation")
+    val = spark.read.parquet(f"{out_dir}/validation")
+    best, kept, val_log = heads.fit(
+        spark, segmented.where("split = 'train'"), val, DESCRIPTOR_WIDTH, out_dir, epochs=epochs, seed=seed, augment=encoded)
+    training.save_weights(spark, best, f"{out_dir}/checkpoint")
+    losses = spark.read.parquet(f"{out_dir}/batch_log").where("loss IS NOT NULL").groupBy("epoch").agg(F.avg("loss").alias("loss"))
+    counts = spark.createDataFrame(val_log, "epoch int, val_correct long, val_total long")
+    return counts.join(losses, "epoch", "left").select("epoch", "loss", "val_correct", "val_total", (F.col("epoch") == kept).alias("kept"))
 
 
 def evaluate_health_heads(
@@ -98,7 +118,7 @@ def evaluate_health_heads(
     out_dir = out_dir or job_folder(spark, "health_evaluation")
     if model_dir is None:
         fit_health_heads(spark, tables_dir, out_dir=out_dir)
-    params = load_checkpoint(spark, model_dir or out_dir)
+    params = training.load_weights(spark, os.path.join(model_dir or out_dir, "checkpoint"))
     test = labeled_embeddings(spark, tables_dir).where("split = 'test'").withColumnRenamed("label_id", "true_id")
     scored = heads.score(spark, test, params, keep=["true_id"])
     matrix = evaluation.confusion_matrix(spark, scored)

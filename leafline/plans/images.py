@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.functions.vocab import HEALTH_CLASSES, HEALTH_FOLDERS
-from leafline.operators import images, tabular
+from leafline.operators import augmentation, images, tabular
 from leafline.session import job_folder
 from leafline.sources import leaf_archive
 from leafline.sources.tables import read_table
@@ -166,6 +166,14 @@ def segment_report(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(out_dir).select("path", "leaf_pixels", "sum_r", "sum_g", "sum_b")
 
 
+def augmented_training_images(spark: SparkSession, tables_dir: str, seed: int = 42, epochs: int = 5) -> DataFrame:
+    """One random 224 x 224 view of every segmented training image for each epoch, with its class."""
+    train = leaf_archive.labeled_files(_files(spark, tables_dir)).where("split = 'train'")
+    segmented = images.segment_leaves(leaf_archive.decoded_images(train))
+    views = augmentation.augment_training(segmented.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs)))), seed)
+    return views.join(train.select("path", "label", "label_id"), "path")
+
+
 def resize_report(spark: SparkSession, tables_dir: str, size: int = 224) -> DataFrame:
     """Per segmented image: normalized tensor shape and per-channel means."""
     return images.tensor_summary(images.segment_leaves(_decoded(spark, tables_dir)), size)
