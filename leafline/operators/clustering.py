@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,8 +42,12 @@ class Standardizer:
     std: np.ndarray
     count: int
 
-    def to_rows(self) -> list[tuple[int, float, float]]:
-        return [(i, float(m), float(s)) for i, (m, s) in enumerate(zip(self.mean, self.std))]
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        return {"mean": self.mean, "std": self.std, "count": np.array([self.count])}
+
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> Standardizer:
+        return cls(arrays["mean"], arrays["std"], int(arrays["count"][0]))
 
 
 def fit_standardizer(df: DataFrame, col: str = "embedding") -> Standardizer:
@@ -333,17 +337,18 @@ def silhouette_sample_estimate(
 
 # ----------------------------------------------------------------------- PCA
 
-def pca_variance(df: DataFrame, k: int = 50, col: str = "embedding") -> tuple[DataFrame, object]:
+def pca_variance(df: DataFrame, k: int = 50, col: str = "embedding") -> tuple[DataFrame, dict[str, np.ndarray]]:
     """Explained variance of the top-k principal components (sample covariance).
 
     MLlib computes the covariance distributedly (width x width) and the
-    eigen-decomposition on the driver; the fitted model projects new rows.
+    eigen-decomposition on the driver.  The mean and components, returned as
+    well, project new rows.
     """
     vectors = df.select(array_to_vector(F.col(col)).alias("features"))
     width = len(df.select(col).first()[0])
     kk = min(k, width)
     model = PCA(k=kk, inputCol="features", outputCol="pca").fit(vectors)
-    stats = vectors.select(Summarizer.metrics("variance").summary(F.col("features")).alias("s")).first()
+    stats = vectors.select(Summarizer.metrics("mean", "variance").summary(F.col("features")).alias("s")).first()
     total = float(np.sum(stats.s["variance"].toArray()))
     ratios = model.explainedVariance.toArray()
     rows = []
@@ -353,10 +358,15 @@ def pca_variance(df: DataFrame, k: int = 50, col: str = "embedding") -> tuple[Da
         rows.append((i + 1, float(r) * total, float(r), cum))
     spark = df.sparkSession
     out = spark.createDataFrame(rows, "component int, variance double, ratio double, cumulative double")
-    return out, model
+    return out, {"mean": stats.s["mean"].toArray(), "components": model.pc.toArray()}
+
+
+def project_pca(df: DataFrame, model: dict[str, np.ndarray], col: str = "embedding", out_col: str = "reduced") -> DataFrame:
+    """Centre rows by the fitted mean and project them onto the components."""
+    mean, components = model["mean"], model["components"]
 
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def reduce(vectors: pd.Series) -> pd.Series:
+        return pd.Series(list((np.stack(vectors.to_numpy()) - mean) @ components)) if len(vectors) else vectors
 
-def project_pca(df: DataFrame, model, col: str = "embedding", out_col: str = "reduced") -> DataFrame:
-    """Project centred rows onto the fitted components."""
-    vec = df.withColumn("_v", array_to_vector(F.col(col)))
-    return model.setInputCol("_v").setOutputCol("_p").transform(vec).withColumn(out_col, vector_to_array("_p")).drop("_v", "_p")
+    return df.withColumn(out_col, reduce(col))

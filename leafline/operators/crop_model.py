@@ -143,9 +143,9 @@ def score(model: MultilayerPerceptronClassificationModel, df: DataFrame, labels:
 
 def save(model: MultilayerPerceptronClassificationModel, prep: CropPrep, path: str) -> None:
     """Persist the network and its preparation state side by side."""
-    model.write().overwrite().save(os.path.join(path, "mlp"))
+    model.write().save(os.path.join(path, "mlp"))
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(prep.to_json(),)], "prep string").coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame([(prep.to_json(),)], "prep string").coalesce(1).write.parquet(
         os.path.join(path, "prep")
     )
 

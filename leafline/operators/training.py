@@ -115,11 +115,11 @@ def train_epoch(
 
 
 def save_weights(spark: SparkSession, params: Weights, folder: str) -> None:
-    """Write one row per weight array."""
+    """Write one row per weight array to a new folder."""
     spark.createDataFrame(
-        [(k, list(v.shape), v.ravel().tolist()) for k, v in params.items()],
+        [(k, list(v.shape), v.ravel().astype(float).tolist()) for k, v in params.items()],
         "name string, shape array<int>, values array<double>",
-    ).write.mode("overwrite").parquet(folder)
+    ).write.parquet(folder)
 
 
 def load_weights(spark: SparkSession, folder: str) -> Weights:

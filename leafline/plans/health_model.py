@@ -65,12 +65,12 @@ def fit_health_heads(spark: SparkSession, tables_dir: str, epochs: int = 20, out
     best, _, val_log = heads.fit(
         spark, data.where("split = 'train'"), data.where("split = 'val'"), width, out_dir, epochs=epochs
     )
-    spark.createDataFrame(val_log, "epoch int, val_correct long, val_total long").write.mode("overwrite").parquet(
+    spark.createDataFrame(val_log, "epoch int, val_correct long, val_total long").write.parquet(
         os.path.join(out_dir, "val_log")
     )
     training.save_weights(spark, best, os.path.join(out_dir, "checkpoint"))
     out = heads.score(spark, data.where("split = 'test'"), best, keep=["label_id"]).select("path", "label_id", "pred_id", "probs")
-    out.write.mode("overwrite").parquet(os.path.join(out_dir, "test_predictions"))
+    out.write.parquet(os.path.join(out_dir, "test_predictions"))
     data.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "test_predictions"))
 
@@ -122,9 +122,8 @@ def evaluate_health_heads(
     test = labeled_embeddings(spark, tables_dir).where("split = 'test'").withColumnRenamed("label_id", "true_id")
     scored = heads.score(spark, test, params, keep=["true_id"])
     matrix = evaluation.confusion_matrix(spark, scored)
-    matrix.write.mode("overwrite").parquet(os.path.join(out_dir, "confusion_matrix"))
-    evaluation.per_class_accuracy(spark, spark.read.parquet(os.path.join(out_dir, "confusion_matrix"))).write.mode(
-        "overwrite").parquet(os.path.join(out_dir, "per_class_accuracy"))
+    matrix.write.parquet(os.path.join(out_dir, "confusion_matrix"))
+    evaluation.per_class_accuracy(spark, spark.read.parquet(os.path.join(out_dir, "confusion_matrix"))).write.parquet(os.path.join(out_dir, "per_class_accuracy"))
     report = evaluation.classification_report(spark, spark.read.parquet(os.path.join(out_dir, "confusion_matrix")))
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "classification_report"))
+    report.write.parquet(os.path.join(out_dir, "classification_report"))
     return spark.read.parquet(os.path.join(out_dir, "classification_report"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.functions.vocab import HEALTH_CLASSES, HEALTH_FOLDERS
@@ -85,9 +85,16 @@ def balanced_three_way_split(spark: SparkSession, tables_dir: str, seed: int = 4
     )
 
 
-def image_channel_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every decodable image file: size, stored channels and RGB channel sums."""
-    return images.channel_sums(leaf_archive.decoded_images(_files(spark, tables_dir)))
+def image_channel_sums(spark: SparkSession, tables_dir: str, counts: Observation | None = None) -> DataFrame:
+    """Every decodable image file: size, stored channels and RGB channel sums.
+
+    Files that fail to decode are left out and counted in the same pass: once
+    the result has been computed, ``counts.get`` holds ``decoded`` and ``failed``.
+    """
+    files = leaf_archive.decode_all(_files(spark, tables_dir)).observe(
+        counts or Observation(),
+        F.count_if(F.col("error").isNull()).alias("decoded"), F.count_if(F.col("error").isNotNull()).alias("failed"))
+    return images.channel_sums(files.where("error IS NULL"))
 
 
 def undecodable_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,9 +116,9 @@ def ingest_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     (
         decoded.where(F.col("error").isNull())
         .select("path", "split", "label", "label_id", "height", "width", "channels_in", "pixels")
-        .write.mode("overwrite").partitionBy("split").parquet(os.path.join(out_dir, "images"))
+        .write.partitionBy("split").parquet(os.path.join(out_dir, "images"))
     )
-    decoded.where(F.col("error").isNotNull()).select("path", "error").write.mode("overwrite").parquet(
+    decoded.where(F.col("error").isNotNull()).select("path", "error").write.parquet(
         os.path.join(out_dir, "quarantine")
     )
     decoded.unpersist()
@@ -162,7 +169,7 @@ def segmented_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Segment every image, write the segmented table for reuse, report areas and sums."""
     out_dir = out_dir or job_folder(spark, "segmented")
-    segmented_images(spark, tables_dir).write.mode("overwrite").parquet(out_dir)
+    segmented_images(spark, tables_dir).write.parquet(out_dir)
     return spark.read.parquet(out_dir).select("path", "leaf_pixels", "sum_r", "sum_g", "sum_b")
 
 

@@ -31,8 +31,8 @@ def training_table(spark: SparkSession, tables_dir: str, seed: int = 42, out_dir
     prepared = crop_model.prepare(spark, samples, prep)
     split = tabular.stratified_split(spark, samples.select("sample_id", "label"), "label", "sample_id", 0.2, seed)
     table = prepared.select("sample_id", "features", "label_id").join(split.select("sample_id", "split"), on="sample_id")
-    table.write.mode("overwrite").partitionBy("split").parquet(os.path.join(out_dir, "features"))
-    spark.createDataFrame([(prep.to_json(),)], "prep string").coalesce(1).write.mode("overwrite").parquet(
+    table.write.partitionBy("split").parquet(os.path.join(out_dir, "features"))
+    spark.createDataFrame([(prep.to_json(),)], "prep string").coalesce(1).write.parquet(
         os.path.join(out_dir, "prep")
     )
     return spark.read.parquet(os.path.join(out_dir, "features")).select("sample_id", "features", "label_id", "split")

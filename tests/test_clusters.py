@@ -7,8 +7,9 @@ import math
 import numpy as np
 import pytest
 
-from leafline.operators import clustering, contrastive
+from leafline.operators import clustering, contrastive, training
 from leafline.plans import clusters
+from leafline.sources.tables import read_table
 
 
 def _points(spark, rows):
@@ -109,3 +110,17 @@ def test_cluster_sizes_follow_from_the_assignments(spark):
     rows = spark.createDataFrame([(str(i), 0 if i < 1 else 1) for i in range(32)], "path string, cluster_id int")
     got = {r.cluster_id: (r.image_count, r.percentage) for r in clustering.cluster_distribution(rows).collect()}
     assert got == {0: (1, 3.12), 1: (31, 96.88)}
+
+
+def test_saved_standardizer_and_components_score_new_rows(spark, sf0001, scratch):
+    rows = clustering.distinct_embeddings(read_table(spark, sf0001, "leaf_embeddings"))
+    x = np.stack(rows.toPandas().sort_values("path").embedding.to_numpy())
+    clusters.standardized_embeddings(spark, sf0001, f"{scratch}/standardizer")
+    fitted = clustering.Standardizer.from_arrays(training.load_weights(spark, f"{scratch}/standardizer"))
+    scaled = clustering.standardize(rows, fitted).toPandas().sort_values("path")
+    np.testing.assert_allclose(np.stack(scaled.embedding.to_numpy()), (x - x.mean(0)) / x.std(0), atol=1e-9)
+    pca = clusters.embedding_pca(spark, sf0001, 5, f"{scratch}/pca").toPandas()
+    reduced = clustering.project_pca(rows, training.load_weights(spark, f"{scratch}/pca")).toPandas()
+    points = np.stack(reduced.reduced.to_numpy())
+    np.testing.assert_allclose(points.mean(0), 0, atol=1e-9)
+    np.testing.assert_allclose(points.var(0, ddof=1), pca.variance, rtol=1e-6)

@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 
 from conftest import assert_same_rows, duck
 from leafline.functions.png import PngError, decode_png, encode_png
@@ -146,6 +147,8 @@ def test_ingest_archive_writes_tables(spark, sf0001, scratch):
 
 def test_every_image_file_is_decoded_or_listed_as_broken(spark, sf0001):
     broken = {r.path for r in plans.undecodable_files(spark, sf0001).where("reason <> ''").collect()}
-    decoded = {r.path for r in plans.image_channel_sums(spark, sf0001).collect()}
+    counts = Observation()
+    decoded = {r.path for r in plans.image_channel_sums(spark, sf0001, counts).collect()}
+    assert counts.get == {"decoded": len(decoded), "failed": len(broken)}
     files = {r["path"] for r in duck("SELECT path FROM leaf_files WHERE regexp_matches(lower(path), '[.](png|jpe?g)$')", sf0001)}
     assert not broken & decoded and broken | decoded == files
