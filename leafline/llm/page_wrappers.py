@@ -5,15 +5,18 @@ and text slots in which some parts are optional and some repeat.  It starts as
 one page and is aligned with further pages of the same host; differing texts
 become slots, parts that only some pages have become optional, and runs of
 like elements become one repeated part.  The wrapper tells where a site keeps
-its article; each page's text is then read from that place.
+its articles; each page's text is then read from those places.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from os.path import commonprefix
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +59,8 @@ class Part:
 
     label: str
     parts: list[Part] = field(default_factory=list)
-    text: str | None = None  # a slot's text while all pages agree on it
-    chars: int = 0
+    text: str | None = None  # a digest of a slot's text while all pages agree on it
+    pages: int = 1  # how many pages have the part
     optional: bool = False
     repeated: bool = False
 
@@ -102,7 +105,7 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         ends = _ENDS.get(name, ())
         if path and (path[-1][0] in ends or path[-1][0] == "p" and name in _BLOCKS):
             path.pop()
-        names = " ".join(map("".join, _NAMES.findall(match.group(4)))) if match.group(4) else ""
+        names = " ".join(" ".join(map("".join, _NAMES.findall(match.group(4)))).split()) if match.group(4) else ""
         if len(path) < _DEPTH:
             path.append((name, f"{name} {names}".strip()))
     if (done := block()) is not None:
@@ -121,16 +124,21 @@ def page_tree(page: str) -> Part:
         for label in path[depth:]:
             last[-1].parts.append(Part(label))
             last.append(last[-1].parts[-1])
-        last[-1].parts.append(Part("#", text=text, chars=len(text)))
+        last[-1].parts.append(Part("#", text=_digest(text)))
+    root.pages = min(1, len(root.parts))
     return _folded(root)
 
 
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
 def _folded(part: Part) -> Part:
     """Turn neighbours with one label into one repeated part."""
     out: list[Part] = []
     for child in map(_folded, part.parts):
         if out and out[-1].label == child.label:
-            out[-1] = align(out[-1], child)
+            out[-1] = align(out[-1], child, one_page=True)
             out[-1].repeated = True
         else:
             out.append(child)
@@ -138,9 +146,17 @@ def _folded(part: Part) -> Part:
     return part
 
 
-def align(a: Part, b: Part) -> Part:
-    """The wrapper of all that ``a`` and ``b`` describe; both have one label."""
-    out = Part(a.label, text=a.text if a.text == b.text else None, chars=a.chars + b.chars,
+def align(a: Part, b: Part, one_page: bool = False) -> Part:
+    """The wrapper of all that ``a`` and ``b`` describe; both have one label.
+
+    Texts of ``one_page`` follow each other, so that a menu's entries are one text
+    that other pages may have as well.
+    """
+    if one_page:
+        text = _digest(a.text + b.text) if a.label == "#" else None
+    else:
+        text = a.text if a.text == b.text else None
+    out = Part(a.label, text=text, pages=1 if one_page else a.pages + b.pages,
                optional=a.optional or b.optional, repeated=a.repeated or b.repeated)
     x, y = a.parts, b.parts
     # Longest common run of labels, from the end, so that the walk below goes forward.
@@ -151,7 +167,7 @@ def align(a: Part, b: Part) -> Part:
     i = j = 0
     while i < len(x) or j < len(y):
         if i < len(x) and j < len(y) and x[i].label == y[j].label:
-            out.parts.append(align(x[i], y[j]))
+            out.parts.append(align(x[i], y[j], one_page))
             i, j = i + 1, j + 1
             continue
         if j == len(y) or i < len(x) and best[i + 1][j] >= best[i][j + 1]:
@@ -172,58 +188,64 @@ def infer_wrapper(pages: Iterable[str]) -> Part:
     return wrapper or Part("")
 
 
+@lru_cache(maxsize=100_000)
 def is_aside(label: str) -> bool:
     """Whether an element holds menus, notices, adverts, comments or the like."""
     name, _, names = label.partition(" ")
     return name in _ASIDE or bool(names and _ASIDE_WORD.search(names))
 
 
-def article_place(wrapper: Part) -> tuple[str, ...]:
-    """The path of the element that holds the article.
-
-    An article or main element decides, the one with most text if there are
-    several.  Else it is the deepest division of the page that holds most of the
-    text that changes from page to page.
-    """
-    marked: list[tuple[int, tuple[str, ...]]] = []
-
-    def weigh(part: Part, path: tuple[str, ...]) -> int:
-        if is_aside(part.label):
-            return 0
-        if part.label == "#":
-            return part.chars if part.text is None else 0
-        total = sum(weigh(p, path if p.label == "#" else (*path, p.label)) for p in part.parts)
-        name, _, names = part.label.partition(" ")
-        if name in ("article", "main") or "main" in names.split() or "article" in names.split():
-            marked.append((_chars(part), path))
-        if name in _DIVISIONS:
-            weights[path] = max(weights.get(path, 0), total)
-        return total
-
-    weights: dict[tuple[str, ...], int] = {}
-    total = weigh(wrapper, ())
-    if marked:
-        return max(marked, key=lambda m: (m[0], len(m[1])))[1]
-    return max((p for p, w in weights.items() if 2 * w > total), key=len, default=())
-
-
-def _chars(part: Part) -> int:
-    return part.chars if part.label == "#" else sum(_chars(p) for p in part.parts if not is_aside(p.label))
+def is_article(label: str) -> bool:
+    """Whether an element is marked as an article or as the main part of its page."""
+    name, _, names = label.partition(" ")
+    return name in ("article", "main") or not {"article", "main"}.isdisjoint(names.split())
 
 
-def article_text(page: str, place: tuple[str, ...] | None) -> str:
-    """The text blocks under ``place``, joined by spaces, without asides.
+def article_places(wrapper: Part) -> list[tuple[str, ...]]:
+    """The paths of all elements marked as articles, then that of the division for pages without them.
 
-    A page that has no such place is its own wrapper.
+    The division is the smallest that holds all text that changes from page to
+    page.  Text that stands unchanged on more than half of the pages belongs to
+    the site; the text of a single page counts as changing.
+    """
+    marked: dict[tuple[str, ...], None] = {}
+    changing: list[tuple[str, ...]] = []
+
+    def visit(part: Part, path: tuple[str, ...], article: tuple[str, ...] | None) -> None:
+        for p in part.parts:
+            if p.label != "#":
+                if not is_aside(p.label):
+                    below = (*path, p.label)
+                    visit(p, below, below if article is None and is_article(p.label) else article)
+            elif article is not None:
+                marked[article] = None
+            elif p.text is None or 2 * p.pages <= max(2, wrapper.pages):
+                changing.append(path)
+
+    visit(wrapper, (), None)
+    division = commonprefix(changing) or ()
+    while division and division[-1].partition(" ")[0] not in _DIVISIONS:
+        division = division[:-1]
+    return [*marked, division]
+
+
+def article_text(page: str, places: list[tuple[str, ...]] | None) -> str:
+    """The text blocks under ``places``, joined by spaces, without asides.
+
+    The last place counts only on a page that has none of the others.  A page
+    that has no text there either is its own wrapper.
     """
-    blocks = list(read_blocks(page))
-    if place is None or not any(path[:len(place)] == place for path, _ in blocks):
-        place = article_place(page_tree(page))
-    return " ".join(text for path, text in blocks if path[:len(place)] == place and not any(map(is_aside, path)))
+    blocks = [(path, text) for path, text in read_blocks(page) if not any(map(is_aside, path))]
+    if not blocks:
+        return ""
+    for group in (places[:-1], places[-1:]) if places else ():
+        if found := [text for path, text in blocks if any(path[:len(p)] == p for p in group)]:
+            return " ".join(found)
+    return article_text(page, article_places(page_tree(page)))
 
 
 def site_wrappers(pages: DataFrame, key: str = "page_id", sample: int = SAMPLE_PAGES) -> DataFrame:
-    """(host, place) from up to ``sample`` pages of each host, drawn by a hash of their key."""
+    """(host, places) from up to ``sample`` pages of each host, drawn by a hash of their key."""
     slot = F.pmod(F.xxhash64(key), F.lit(sample))
     drawn = pages.filter(F.col(key).isNotNull()).groupBy("host", slot.alias("slot")).agg(F.min(key).alias(key)).select(key)
     drawn = saved(drawn)
@@ -231,10 +253,10 @@ def site_wrappers(pages: DataFrame, key: str = "page_id", sample: int = SAMPLE_P
         drawn = F.broadcast(drawn)
 
     def infer(group: pd.DataFrame) -> pd.DataFrame:
-        place = article_place(infer_wrapper(group.sort_values(key)["html"]))
-        return pd.DataFrame({"host": group["host"].iloc[:1], "place": ["\n".join(place)]})
+        places = article_places(infer_wrapper(group.sort_values(key)["html"]))
+        return pd.DataFrame({"host": group["host"].iloc[:1], "places": [["\n".join(p) for p in places]]})
 
-    return pages.select(key, "host", "html").join(drawn, key).groupBy("host").applyInPandas(infer, "host string, place string")
+    return pages.select(key, "host", "html").join(drawn, key).groupBy("host").applyInPandas(infer, "host string, places array<string>")
 
 
 def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html", out: str = "article") -> DataFrame:
@@ -245,16 +267,16 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", p
     small_text_batches(pages.sparkSession)
     keyed = pages.withColumn("_host", host_of(text_or_empty(url)))
     places = saved(site_wrappers(keyed.select(key, F.col("_host").alias("host"), text_or_empty(page).alias("html")), key)).select(
-        F.col("host").alias("_host"), F.col("place").alias("_place"))
-    size = places.agg(F.sum(F.length("_host") + F.length("_place") + 16)).first()[0] or 0
+        F.col("host").alias("_host"), F.col("places").alias("_places"))
+    size = places.agg(F.sum(F.length("_host") + F.length(F.array_join("_places", "\n")) + 16)).first()[0] or 0
     if size <= BROADCAST_CHARS:
         places = F.broadcast(places)
 
     @F.pandas_udf("string")
     def extract(texts: pd.Series, where: pd.Series) -> pd.Series:
-        return pd.Series([article_text(t, None if p is None else tuple(p.split("\n")) if p else ()) for t, p in zip(texts, where)], dtype=object)
+        return pd.Series([article_text(t, None if w is None else [tuple(p.split("\n")) if p else () for p in w]) for t, w in zip(texts, where)], dtype=object)
 
-    return keyed.join(places, "_host", "left").withColumn(out, extract(text_or_empty(page), F.col("_place"))).drop("_host", "_place")
+    return keyed.join(places, "_host", "left").withColumn(out, extract(text_or_empty(page), F.col("_places"))).drop("_host", "_places")
 
 
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
