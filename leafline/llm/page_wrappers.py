@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -31,6 +32,7 @@ SAMPLE_PAGES = 8
 BROADCAST_PAGES = 500_000
 # Wrappers of up to so many characters in all are sent to every executor; more are joined by host.
 BROADCAST_CHARS = 8_000_000
+# Labels of a path; of what lies deeper, only the marks of articles and asides are kept.
 _DEPTH = 40
 
 _TOKEN = re.compile(
@@ -68,17 +70,24 @@ class Part:
 def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """(path of labels, text) of every text block of a page, in order.
 
-    A label is an element's name with its class, id and role words.  Character
+    A label is an element's name with its class, id and role words.  A path ends
+    at an aside; below 40 labels, it only names an article and an aside.  Character
     references are decoded and white space becomes single spaces.  Anything cut
     off at the end of the page counts as far as it came.
     """
-    path: list[tuple[str, str]] = []
+    path: list[tuple[str, tuple[str, ...]]] = []  # open elements, each with the labels down to it
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
 
+    def leave() -> str:
+        name = path.pop()[0]
+        opened[name] -= 1
+        return name
+
     def block() -> tuple[tuple[str, ...], str] | None:
         text = " ".join("".join(pieces).split())
         pieces.clear()
-        return (tuple(label for _, label in path), text) if text else None
+        return (path[-1][1] if path else (), text) if text else None
 
     for match in _TOKEN.finditer(page):
         raw, closing, name = match.group(1), match.group(2), match.group(3)
@@ -96,22 +105,31 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if (done := block()) is not None:
             yield done
         if closing:
-            if any(n == name for n, _ in path):
-                while path.pop()[0] != name:
+            if opened[name]:
+                while leave() != name:
                     pass
             continue
         if name == "hr":
             continue
         ends = _ENDS.get(name, ())
         if path and (path[-1][0] in ends or path[-1][0] == "p" and name in _BLOCKS):
-            path.pop()
+            leave()
         names = " ".join(" ".join(map("".join, _NAMES.findall(match.group(4)))).split()) if match.group(4) else ""
-        if len(path) < _DEPTH:
-            path.append((name, f"{name} {names}".strip()))
+        path.append((name, _below(path[-1][1] if path else (), f"{name} {names}".strip())))
+        opened[name] += 1
     if (done := block()) is not None:
         yield done
 
 
+def _below(path: tuple[str, ...], label: str) -> tuple[str, ...]:
+    """The path of an element with this label inside ``path``."""
+    if path and is_aside(path[-1]):
+        return path
+    if len(path) < _DEPTH or is_aside(label) or len(path) == _DEPTH and is_article(label):
+        return (*path, label)
+    return path
+
+
 def page_tree(page: str) -> Part:
     """One page as a wrapper without choices, its runs of like elements already folded."""
     root = Part("")
