@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import html
+import json
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -26,10 +27,8 @@ from pyspark.sql import functions as F
 from leafline.llm.common import read_corpus, saved, small_text_batches, text_or_empty
 from leafline.llm.url_filter import host_of
 
-# Pages of one host from which its wrapper is inferred.
-SAMPLE_PAGES = 8
-# Samples of up to so many pages are looked up on every executor; more are joined by key.
-BROADCAST_PAGES = 500_000
+# Groups of a host's pages whose wrappers are aligned side by side.
+GROUPS = 64
 # Wrappers of up to so many characters in all are sent to every executor; more are joined by host.
 BROADCAST_CHARS = 8_000_000
 # Labels of a path; of what lies deeper, only the marks of articles and asides are kept.
@@ -44,6 +43,10 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _BLOCKS = frozenset(
     "address article aside button blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head "
     "header hr html legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead title tr ul".split())
+# A piece of a name with three digits or more numbers one page or element; all such pieces count as equal.
+_NUMBERED = re.compile(r"(?<![^\s_-])(?:[^\s\d_-]*\d){3,}[^\s_-]*")
+# An element with more parts than this has like parts joined wherever they stand, so that long articles stay quick to align.
+_WIDE = 100
 # Elements that part a page, rather than a text.
 _DIVISIONS = frozenset(("", "html", "body", "div", "section", "td"))
 # Elements that end an open paragraph, list item or cell when they start.
@@ -115,6 +118,7 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if path and (path[-1][0] in ends or path[-1][0] == "p" and name in _BLOCKS):
             leave()
         names = " ".join(" ".join(map("".join, _NAMES.findall(match.group(4)))).split()) if match.group(4) else ""
+        names = _NUMBERED.sub("0", names)
         path.append((name, _below(path[-1][1] if path else (), f"{name} {names}".strip())))
         opened[name] += 1
     if (done := block()) is not None:
@@ -160,10 +164,23 @@ def _folded(part: Part) -> Part:
             out[-1].repeated = True
         else:
             out.append(child)
-    part.parts = out
+    part.parts = _narrowed(out)
     return part
 
 
+def _narrowed(parts: list[Part]) -> list[Part]:
+    """Join all parts with one label if there are too many parts to align in order."""
+    if len(parts) <= _WIDE:
+        return parts
+    joined: dict[str, Part] = {}
+    for part in parts:
+        if part.label in joined:
+            part = align(joined[part.label], part, one_page=True)
+            part.repeated = True
+        joined[part.label] = part
+    return list(joined.values())
+
+
 def align(a: Part, b: Part, one_page: bool = False) -> Part:
     """The wrapper of all that ``a`` and ``b`` describe; both have one label.
 
@@ -171,12 +188,15 @@ def align(a: Part, b: Part, one_page: bool = False) -> Part:
     that other pages may have as well.
     """
     if one_page:
-        text = _digest(a.text + b.text) if a.label == "#" else None
+        text = _digest(a.text + b.text) if a.text and b.text else None
     else:
         text = a.text if a.text == b.text else None
     out = Part(a.label, text=text, pages=1 if one_page else a.pages + b.pages,
                optional=a.optional or b.optional, repeated=a.repeated or b.repeated)
     x, y = a.parts, b.parts
+    if [p.label for p in x] == [p.label for p in y]:
+        out.parts = [align(p, q, one_page) for p, q in zip(x, y)]
+        return out
     # Longest common run of labels, from the end, so that the walk below goes forward.
     best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
     for i in range(len(x) - 1, -1, -1):
@@ -194,6 +214,7 @@ def align(a: Part, b: Part, one_page: bool = False) -> Part:
             missing, j = y[j], j + 1
         missing.optional = True
         out.parts.append(missing)
+    out.parts = _narrowed(out.parts)
     return out
 
 
@@ -206,6 +227,23 @@ def infer_wrapper(pages: Iterable[str]) -> Part:
     return wrapper or Part("")
 
 
+def write_wrapper(part: Part) -> str:
+    """A wrapper as text, for ``read_wrapper``."""
+    def listed(p: Part) -> list:
+        return [p.label, p.text, p.pages, int(p.optional), int(p.repeated), [listed(q) for q in p.parts]]
+
+    return json.dumps(listed(part), separators=(",", ":"))
+
+
+def read_wrapper(text: str) -> Part:
+    """The wrapper that ``write_wrapper`` wrote."""
+    def part(values: list) -> Part:
+        label, digest, pages, optional, repeated, parts = values
+        return Part(label, [part(p) for p in parts], digest, pages, bool(optional), bool(repeated))
+
+    return part(json.loads(text))
+
+
 @lru_cache(maxsize=100_000)
 def is_aside(label: str) -> bool:
     """Whether an element holds menus, notices, adverts, comments or the like."""
@@ -262,19 +300,44 @@ def article_text(page: str, places: list[tuple[str, ...]] | None) -> str:
     return article_text(page, article_places(page_tree(page)))
 
 
-def site_wrappers(pages: DataFrame, key: str = "page_id", sample: int = SAMPLE_PAGES) -> DataFrame:
-    """(host, places) from up to ``sample`` pages of each host, drawn by a hash of their key."""
-    slot = F.pmod(F.xxhash64(key), F.lit(sample))
-    drawn = pages.filter(F.col(key).isNotNull()).groupBy("host", slot.alias("slot")).agg(F.min(key).alias(key)).select(key)
-    drawn = saved(drawn)
-    if drawn.count() <= BROADCAST_PAGES:
-        drawn = F.broadcast(drawn)
+def _aligned(wrappers: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+    """One wrapper for all rows with equal ``by``, aligned one after another in the given order."""
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, whole = None, None
+        for batch in batches:
+            done = []
+            for *names, text in zip(*(batch[c] for c in by), batch["wrapper"]):
+                if names != group:
+                    if whole is not None:
+                        done.append((*group, write_wrapper(whole)))
+                    group, whole = names, read_wrapper(text)
+                else:
+                    whole = align(whole, read_wrapper(text))
+            yield pd.DataFrame(done, columns=[*by, "wrapper"])
+        if whole is not None:
+            yield pd.DataFrame([(*group, write_wrapper(whole))], columns=[*by, "wrapper"])
+
+    rows = wrappers.repartition(*by).sortWithinPartitions(*by, *order)
+    return rows.select(*by, "wrapper").mapInPandas(merge, rows.select(*by, "wrapper").schema)
+
+
+def site_wrappers(pages: DataFrame, key: str = "page_id") -> DataFrame:
+    """(host, places) from all pages of each host.
+
+    Groups of a host's pages, drawn by a hash, are aligned side by side, and then
+    their wrappers; only wrappers move between executors, not pages.
+    """
+    @F.pandas_udf("string")
+    def tree(texts: pd.Series) -> pd.Series:
+        return pd.Series([write_wrapper(page_tree(t)) for t in texts], dtype=object)
 
-    def infer(group: pd.DataFrame) -> pd.DataFrame:
-        places = article_places(infer_wrapper(group.sort_values(key)["html"]))
-        return pd.DataFrame({"host": group["host"].iloc[:1], "places": [["\n".join(p) for p in places]]})
+    @F.pandas_udf("array<string>")
+    def places(wrappers: pd.Series) -> pd.Series:
+        return pd.Series([["\n".join(p) for p in article_places(read_wrapper(w))] for w in wrappers], dtype=object)
 
-    return pages.select(key, "host", "html").join(drawn, key).groupBy("host").applyInPandas(infer, "host string, places array<string>")
+    trees = pages.select("host", F.pmod(F.xxhash64(key, "html"), F.lit(GROUPS)).alias("group"), F.col(key).alias("key"), tree("html").alias("wrapper"))
+    groups = _aligned(trees, ["host", "group"], ["key", "wrapper"])
+    return _aligned(groups, ["host"], ["group"]).select("host", places("wrapper").alias("places"))
 
 
 def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html", out: str = "article") -> DataFrame:
