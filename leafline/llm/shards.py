@@ -1,13 +1,18 @@
 """Place documents in shards of equal row counts that keep equal texts together.
 
 Balanced label propagation: every document starts in a shard drawn from its id.
-In each pass, documents linked by an equal text join the shard where most of
-their neighbours are, as far as that shard has room.  Unlinked documents then
-even out the counts, so that they differ by at most one.
+Documents linked by an equal text join the shard where most of their neighbours
+are, large groups first; if that shard lacks the room, they join the one that
+they fill best.  All members of a group are neighbours, so one vote settles it.
+Unlinked documents then even out the counts, so that they differ by at most one.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +20,7 @@ from leafline.llm.common import read_corpus, saved, text_or_empty
 from leafline.operators.ordering import rank_within_groups
 
 SHARDS = 40
-PASSES = 3
-_QUARTER = 1 << 62
-
-
-def _unit(*columns: str | Column) -> Column:
-    """A number from 0 up to 1 drawn from the columns' values."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / (1 << 30)
+_HIGHEST = (1 << 63) - 1
 
 
 def start_of(key: str, shards: int) -> Column:
@@ -29,67 +28,111 @@ def start_of(key: str, shards: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit("start")), F.lit(shards)).cast("int")
 
 
-def propagate(linked: DataFrame, shards: int, room: float, passes: int = PASSES) -> DataFrame:
-    """Move linked rows (id, link, shard) to the shard where most rows of their link are.
+def pack(
+    groups: Iterable[tuple[int, int, int]], quota: Sequence[int],
+) -> tuple[dict[tuple[int, int], list[tuple[int, int]]], list[list[tuple[int, int]]]]:
+    """Find shards for groups, given as (rows, wanted shard, number of such groups).
 
-    ``room`` is the number of rows that a shard takes.  A shard that more rows
-    want takes links by lot up to its room; the others look again in the next
-    pass, among shards that still have room.
+    Returns runs and cuts.  The runs of (rows, wanted shard) are (number of groups,
+    shard).  A group is cut only if it is larger than every shard, or if no shard
+    has room for it once all larger ones are placed; its run then has one group
+    and the shard -1 - i, and ``cuts[i]`` lists its pieces as (rows, shard).
     """
-    free = {s: room for s in range(shards)}
-    linked = linked.withColumn("settled", F.lit(False))
-    for turn in range(passes):
-        open_shards = [s for s, rest in free.items() if rest >= 1]
-        if not open_shards:
-            break
-        votes = linked.filter(~F.col("settled")).groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
-        goals = votes.groupBy("link").agg(
-            F.max(F.when(F.col("shard").isin(open_shards), F.struct("n", F.xxhash64("link", "shard").alias("lot"), "shard"))).alias("most"),
-            F.sum("n").alias("rows"),
-        ).select("link", "rows", F.coalesce("most.shard", F.element_at(
-            F.array(*map(F.lit, open_shards)), (F.pmod(F.xxhash64("link"), F.lit(len(open_shards))) + 1).cast("int"))).alias("goal"))
-        goals = saved(goals)
-        wanted = {r["goal"]: r["rows"] for r in goals.groupBy("goal").agg(F.sum("rows").alias("rows")).collect()}
-        if not wanted:
-            break
-        share = F.create_map(*[F.lit(x) for s, n in wanted.items() for x in (s, min(1.0, free[s] / n))])
-        goals = goals.filter(_unit("link", F.lit(turn)) < share[F.col("goal")])
-        for row in goals.groupBy("goal").agg(F.sum("rows").alias("rows")).collect():
-            free[row["goal"]] -= row["rows"]
-        linked = saved(linked.join(goals.select("link", "goal"), "link", "left").select(
-            "id", "link", F.coalesce("goal", "shard").alias("shard"), (F.col("settled") | F.col("goal").isNotNull()).alias("settled")))
-    return linked.drop("settled")
+    free = list(quota)
+    by_size: dict[int, dict[int, int]] = defaultdict(dict)
+    for rows, goal, n in groups:
+        by_size[rows][goal] = n
+    runs: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
+    cuts: list[list[tuple[int, int]]] = []
+    late: list[tuple[int, int]] = []
+
+    def cut(rows: int, goal: int) -> None:
+        runs[rows, goal].append((1, -1 - len(cuts)))
+        cuts.append([])
+        while rows:
+            shard = min(range(len(free)), key=lambda s: (free[s] < rows, free[s] if free[s] >= rows else -free[s]))
+            piece = min(rows, free[shard])
+            cuts[-1].append((piece, shard))
+            free[shard] -= piece
+            rows -= piece
+
+    for rows in sorted(by_size, reverse=True):
+        left = by_size[rows]
+        if rows > max(quota):
+            for goal, n in sorted(left.items()):
+                for _ in range(n):
+                    cut(rows, goal)
+            continue
+        # Every group may first have the shard it wants, then the fullest that takes it.
+        for own in (True, False):
+            for goal in sorted(left):
+                for shard in [goal] if own else sorted(range(len(free)), key=free.__getitem__):
+                    if n := min(left[goal], free[shard] // rows):
+                        runs[rows, goal].append((n, shard))
+                        free[shard] -= n * rows
+                        left[goal] -= n
+        late += [(rows, goal) for goal, n in sorted(left.items()) for _ in range(n)]
+    for rows, goal in late:
+        cut(rows, goal)
+    return dict(runs), cuts
+
+
+def _pick(ends: str, shards: str, rank: str) -> Column:
+    """The shard of the run in which ``rank`` lies."""
+    return F.element_at(shards, F.size(F.filter(ends, lambda e: e <= F.col(rank))) + 1)
+
+
+def _ends(runs: Sequence[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Where each run ends, and its shard."""
+    return list(accumulate(n for n, _ in runs)), [shard for _, shard in runs]
+
+
+def gather(docs: DataFrame, key: str, group: str, quota: Sequence[int]) -> DataFrame:
+    """Add ``_moved``, the shard of each row that shares its group with others, else null.
+
+    No shard gets more rows than its quota.
+    """
+    spark = docs.sparkSession
+    votes = docs.filter(F.col(group).isNotNull()).groupBy(F.col(group).alias("_group"), start_of(key, len(quota)).alias("shard")).agg(
+        F.count(F.lit(1)).alias("n"))
+    groups = saved(votes.groupBy("_group").agg(
+        F.sum("n").alias("_rows"), F.max(F.struct("n", F.xxhash64("_group", "shard").alias("lot"), "shard"))["shard"].alias("_goal"),
+    ).filter("_rows > 1").withColumn("_order", F.xxhash64("_group")))
+    runs, cuts = pack([tuple(r) for r in groups.groupBy("_rows", "_goal").count().collect()], quota)
+    plan = spark.createDataFrame(
+        [(*of, *_ends(found)) for of, found in runs.items()], "_rows long, _goal int, _ends array<long>, _shards array<int>")
+    placed = rank_within_groups(groups, ["_rows", "_goal"], "_order", "_group", "_nth").join(F.broadcast(plan), ["_rows", "_goal"]).select(
+        "_group", _pick("_ends", "_shards", "_nth").alias("_moved"))
+    moved = docs.join(placed, F.col(group) == F.col("_group"), "left").drop("_group")
+    if not cuts:
+        return moved
+    moved = saved(moved)
+    pieces = spark.createDataFrame([(-1 - i, *_ends(found)) for i, found in enumerate(cuts)], "_moved int, _ends array<long>, _shards array<int>")
+    parted = rank_within_groups(
+        moved.filter("_moved < 0").withColumn("_order", F.xxhash64(key, F.lit("piece"))), ["_moved"], "_order", key, "_nth",
+    ).join(F.broadcast(pieces), "_moved").withColumn("_moved", _pick("_ends", "_shards", "_nth"))
+    return moved.filter("_moved is null or _moved >= 0").unionByName(parted.select(moved.columns))
 
 
 def place(docs: DataFrame, key: str = "doc_id", group: str = "group", shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` and ``slot``, gapless from 0 in each shard; shard sizes differ by at most one.
 
     ``key`` must be unique; ``group`` names what keeps rows together, null for
-    rows on their own.  A group of more rows than half a shard is cut by lot
-    into links of about that size.  An empty table gives an empty result.
+    rows on their own.  Only groups that no shard can hold whole are cut, into
+    pieces as large as the room allows.  An empty table gives an empty result.
     """
     docs = saved(docs.drop("shard", "slot"))
     total = docs.count()
-    room = max(1.0, total / shards)
-    sizes = docs.filter(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    pieces = F.ceil(2 * F.col("n") / room)
-    link = F.xxhash64(group, F.pmod(F.xxhash64("id"), pieces))
-    linked = docs.select(F.col(key).alias("id"), group).join(sizes, group).select(
-        "id", start_of("id", shards).alias("shard"),
-        # An odd link is a piece of a group that no shard can hold well.
-        F.when(pieces > 1, link.bitwiseOR(F.lit(1))).otherwise(link.bitwiseAND(F.lit(-2))).alias("link"))
-    moved = propagate(saved(linked), shards, room).select(F.col("id").alias(key), F.col("shard").alias("_moved"), "link")
-    # A full shard gives up rows on their own first, then those of groups that are cut anyway.
-    low = F.xxhash64(F.coalesce("link", key)).bitwiseAND(F.lit(_QUARTER - 1))
-    whole = F.col("link").bitwiseAND(F.lit(1)) == 0
+    quota = [total // shards + (s < total % shards) for s in range(shards)]
+    # A full shard gives up only rows on their own; groups fit its quota.
+    lot = F.xxhash64(key).bitwiseAND(F.lit(_HIGHEST))
     ranked = rank_within_groups(
-        docs.join(moved, key, "left").withColumns({
+        gather(docs, key, group, quota).withColumns({
             "_from": F.coalesce("_moved", start_of(key, shards)),
-            "_order": F.when(F.col("link").isNull(), low).when(whole, low - F.lit(2 * _QUARTER - 1)).otherwise(low - F.lit(_QUARTER)),
+            "_order": F.when(F.col("_moved").isNull(), lot).otherwise(lot - F.lit(_HIGHEST) - F.lit(1)),
         }), ["_from"], "_order", key, "_rank")
-    ranked = saved(ranked.drop("_moved", "link", "_order"))
+    ranked = saved(ranked.drop("_moved", "_order"))
     held = {r["_from"]: r["count"] for r in ranked.groupBy("_from").count().collect()}
-    quota = [total // shards + (s < total % shards) for s in range(shards)]
     spare, gap, before_spare, before_gap = 0, 0, [], []
     for s in range(shards):
         before_spare.append(spare)
