@@ -65,8 +65,15 @@ def suffix_of(host: Column) -> Column:
     return F.substring_index(host, ".", -2)
 
 
-def with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Add the lexical features to rows of url, host and path; ``suffixes`` has what training saw of each host suffix."""
+def with_features(urls: DataFrame, suffixes: DataFrame, labelled: bool = False) -> DataFrame:
+    """Add the lexical features to rows of url, host and path.
+
+    ``suffixes`` has how many labelled URLs each host suffix has (seen) and how
+    many of them are unwanted (bad).  Rows that are ``labelled`` are among them
+    and leave themselves out, so that trees do not learn from a row's own label.
+    """
+    bad = F.coalesce("bad", F.lit(0.0)) - (F.col("label") if labelled else F.lit(0.0))
+    seen = F.coalesce("seen", F.lit(0)) - F.lit(int(labelled))
     url, parts = F.col("url"), F.split("host", r"\.")
     query = F.regexp_extract(url, r"(?s)\?([^#]*)", 1)
     features = {
@@ -77,10 +84,10 @@ def with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
         "digit_share": F.length(F.regexp_replace(url, "[^0-9]", "")) / F.greatest(F.length(url), F.lit(1)),
         "host_entropy": entropy(F.col("host")), "url_entropy": entropy(url),
         "parameters": F.when(query == "", 0).otherwise(F.size(F.split(query, "&"))),
-        "suffix_blocked": F.coalesce("blocked", F.lit(0.5)), "suffix_seen": F.log1p(F.coalesce("seen", F.lit(0))),
+        "suffix_blocked": (bad + 1) / (seen + 2), "suffix_seen": F.log1p(seen),
     }
     joined = urls.withColumn("suffix", suffix_of(F.col("host"))).join(suffixes, "suffix", "left")
-    return joined.withColumns({name: value.cast("double") for name, value in features.items()}).drop("suffix", "blocked", "seen")
+    return joined.withColumns({name: value.cast("double") for name, value in features.items()}).drop("suffix", "bad", "seen")
 
 
 def label_by_words(host: Column, words: Sequence[str] = UNWANTED) -> Column:
@@ -91,16 +98,17 @@ def label_by_words(host: Column, words: Sequence[str] = UNWANTED) -> Column:
 def fit_url_trees(labelled: DataFrame, limit: int = TRAINING_URLS, seed: int = 7) -> tuple[GBTClassificationModel | None, DataFrame]:
     """Train on rows of url, host, path and label (1: block), on at most ``limit`` distinct URLs drawn by hash.
 
-    Returns the trees and the suffix statistics they need.  Without two kinds of
-    labels there is nothing to learn, and the trees are None.
+    Returns the trees and the suffix statistics they need, which cover all
+    labelled URLs.  A URL with both labels counts as one to block.  Without two
+    kinds of labels there is nothing to learn, and the trees are None.
     """
-    drawn = labelled.dropDuplicates(["url"]).orderBy(F.xxhash64("url", F.lit(seed)), "url").limit(limit)
-    sample = saved(drawn)
-    suffixes = saved(sample.groupBy(suffix_of(F.col("host")).alias("suffix")).agg(
-        ((F.sum("label") + 1) / (F.count(F.lit(1)) + 2)).alias("blocked"), F.count(F.lit(1)).alias("seen")))
+    known = labelled.filter("label is not null").groupBy("url").agg(
+        F.first("host").alias("host"), F.first("path").alias("path"), F.max("label").alias("label"))
+    sample = saved(known.orderBy(F.xxhash64("url", F.lit(seed)), "url").limit(limit))
+    suffixes = saved(known.groupBy(suffix_of(F.col("host")).alias("suffix")).agg(F.sum("label").alias("bad"), F.count(F.lit(1)).alias("seen")))
     if sample.select("label").distinct().count() < 2:
         return None, suffixes
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(with_features(sample, suffixes))
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(with_features(sample, suffixes, labelled=True))
     trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=10, maxDepth=4, stepSize=0.3, seed=seed)
     return trees.fit(saved(rows.select("features", "label"))), suffixes
 
