@@ -33,14 +33,21 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Wrap the tree id, so that joins match messages without one as well."""
+    return rows.withColumn("tree", F.struct(F.col("tree").alias("id")))
+
+
 def best_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     """The ``paths`` best root-to-leaf paths of every tree, one row per message on them.
 
     ``messages`` has tree, node, parent (null for a root) and score.  Returns
     tree, branch (1 is best), node and place (0 is the root).  A message whose
     parent is missing is a root; messages in a circle are on no path.  Equal
-    scores rank by node.  A path of n messages takes about log2(n) joins.
+    scores rank by node.  Messages with a null tree form one tree.  A path of n
+    messages takes about log2(n) joins.
     """
+    messages = _keyed(messages)
     known = messages.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
     step = saved(messages.join(known, ["tree", "parent"], "left").select(
         "tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"),
@@ -66,7 +73,7 @@ def best_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
         chosen = saved(chosen)  # used twice in each step, so its plan would double
         chosen = chosen.unionByName(chosen.join(jump, ["tree", "node"]).select(
             "tree", "branch", F.col("up").alias("node"), (F.col("place") - 2**k).alias("place")))
-    return chosen
+    return chosen.withColumn("tree", F.col("tree.id"))
 
 
 def format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
@@ -78,7 +85,7 @@ def format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
     """
     turn = F.struct(
         "place", F.replace(escape(text_or_empty("role")), F.lit("\n"), F.lit("&#10;")).alias("role"), escape(text_or_empty("text")).alias("text"))
-    turns = paths.join(messages.select("tree", "node", "role", "text"), ["tree", "node"]).groupBy("tree", "branch").agg(
+    turns = _keyed(paths).join(_keyed(messages.select("tree", "node", "role", "text")), ["tree", "node"]).groupBy("tree", "branch").agg(
         F.array_sort(F.collect_list(turn)).alias("turns"))
 
     def add(done: Column, t: Column) -> Column:
@@ -91,7 +98,7 @@ def format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, length: int>>").alias("spans"))
     return turns.select(
-        "tree", "branch",
+        F.col("tree.id").alias("tree"), "branch",
         F.array_join(F.transform("turns", lambda t: F.concat(F.lit(OPEN), t["role"], F.lit("\n"), t["text"], F.lit(CLOSE + "\n"))), "").alias("formatted"),
         F.aggregate("turns", nothing, add, lambda done: done["spans"]).alias("trained"),
     )
@@ -108,7 +115,8 @@ def read_turns(formatted: Column) -> Column:
 def as_trees(conversations: DataFrame) -> DataFrame:
     """Messages of plain conversations (conv_id, turn, role, text): each turn answers the one before.
 
-    Rows with the same turn are ordered by role and text, and all stay.
+    Rows with the same turn are ordered by role and text, and all stay.  Rows
+    without a conv_id form one conversation.
     """
     order = Window.partitionBy("tree").orderBy("turn", "role", "text")
     return conversations.select(F.col("conv_id").alias("tree"), "turn", "role", "text").withColumn(
