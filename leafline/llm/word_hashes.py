@@ -74,12 +74,15 @@ def slices(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, part
 
 
-def words_of(texts: list[bytes]) -> Words:
-    """Find and hash every word of the encoded texts."""
+def words_of(texts: list[bytes], letters: np.ndarray = _WORD_BYTE) -> Words:
+    """Find and hash every word of the encoded texts.
+
+    ``letters`` gives the value of each byte inside a word, 0 for bytes between words.
+    """
     data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     sizes = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
     text_start = np.concatenate(([0], np.cumsum(sizes)))
-    low = _WORD_BYTE[data]
+    low = letters[data]
     inside = np.concatenate(([False], low > 0, [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[::2], edges[1::2]
