@@ -2,15 +2,17 @@
 
 Known forms are assignments to secret names, access key ids and long hex runs.
 Further candidates are unbroken strings of 20 or more characters with a digit.
-A window of 20 characters slides over each; entering and leaving characters
-change their counts, and the Shannon entropy follows from them.  A candidate
-whose highest entropy reaches the limit of its character class is a secret,
-unless an allow-list pattern describes it.  All work is done by SQL functions.
+A window of 20 characters slides over each.  It keeps the count of every
+character; one enters and one leaves at each step, and the Shannon entropy
+follows from the two counts that change.  A candidate whose highest entropy
+reaches the limit of its character class is a secret, unless the allow-list
+describes it.  All work is done by SQL functions, in time that grows with the
+length of the text and the number of secrets, not with their square.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,58 +34,118 @@ ENTROPY_LIMITS = (
     (r"^([0-9a-z]+|[0-9A-Z]+)$", 3.3),
     (r"^", 3.5),
 )
-# Random-looking strings that are no secrets: UUIDs, dated or numbered slugs, paths of words, documentation samples.
+# Random-looking strings that are no secrets: UUIDs and documentation samples.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^[0-9]*([-_/=+]*([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)[-_/=+]+)+([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)$",
     r"EXAMPLE",
 )
+# So are slugs and paths: strings of which every piece between separators is a word or a number.
+SEPARATORS, PLAIN_PIECE = r"[-_/=+]+", r"^([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)$"
 REDACTED = "[secret]"
+# Arrays are walked in parts of this size, as adding to an array copies it.
+PART = 256
+# The characters of candidates; their counts take five bits each, twelve to a number.
+SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+_BITS, _PER_NUMBER = 5, 12
 
 
-def _spans(text: Column, kind: str, pattern: str, part: int, least: int) -> Column:
-    """(start, kind, end, value) of each match, in code points; the gaps between matches give the positions."""
-    pieces = F.zip_with(
-        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")),
-    )
-    span = "array<struct<start: int, kind: string, end: int, value: string>>"
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once; a function over array elements computes what it refers to each time."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _parts(array: Column) -> Column:
+    """The array cut into arrays of ``PART`` elements."""
+
+    def cut(whole: Column) -> Column:
+        count = F.ceil(F.size(whole) / PART).cast("int")
+        numbers = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(numbers, lambda i: F.slice(whole, i * PART + 1, PART))
+
+    return _once(array, cut)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each whole number of the array, all before it put together by ``combine``, starting from 0."""
+
+    def walk(array: Column, start: Column, value: Callable[[Column], Column]) -> Column:
+        begin = F.struct(start.alias("now"), F.array().cast("array<int>").alias("seen"))
+        return F.aggregate(array, begin, lambda s, x: F.struct(
+            combine(s["now"], value(x)).alias("now"), F.concat(s["seen"], F.array(s["now"])).alias("seen")), lambda s: s["seen"])
+
+    def scan(parts: Column) -> Column:
+        starts = walk(parts, F.lit(0), lambda part: F.aggregate(part, F.lit(0), combine))
+        return F.flatten(F.zip_with(parts, starts, lambda part, start: walk(part, start, lambda x: x)))
+
+    return _once(_parts(values), scan)
+
+
+def _larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _spans(text: Column, rank: int, kind: str, pattern: str, part: int, least: int) -> Column:
+    """(start, rank, kind, end, value) of each match, in code points; the gaps between matches give the positions."""
 
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + piece["gap"]
-        end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        long_enough = F.length(F.regexp_extract(piece["hit"], pattern, part)) >= least
-        new = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["hit"].alias("value"))
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(done["spans"], F.array(new))).otherwise(done["spans"]).alias("spans"))
+    def placed(hits: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(hits))
+        sizes = F.zip_with(hits, gaps, lambda hit, gap: F.length(hit) + F.length(gap))
+        ends = _once(sizes, lambda known: F.zip_with(
+            _running(known, lambda a, b: a + b), known, lambda before, size: before + size))
+        return F.zip_with(ends, hits, lambda end, hit: F.struct(
+            (end - F.length(hit)).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), hit.alias("value")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, add, lambda done: done["spans"])).otherwise(F.array().cast(span))
+    found = _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    long_enough = F.filter(found, lambda s: F.length(F.regexp_extract(s["value"], pattern, part)) >= least)
+    none = F.array().cast("array<struct<start: int, rank: int, kind: string, end: int, value: string>>")
+    return F.when(text.rlike(pattern), long_enough).otherwise(none)
 
 
 def highest_entropy(value: Column, window: int = WINDOW_CHARS) -> Column:
-    """Highest Shannon entropy, in bits, of any ``window`` neighbouring characters of ``value``."""
+    """Highest Shannon entropy, in bits, of any ``window`` neighbouring characters of ``value``.
+
+    Only for strings of the characters in ``SYMBOLS``, and windows of at most 31.
+    """
+    chars = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.instr(F.lit(SYMBOLS), c) - 1)
 
     def weight(count: Column) -> Column:
         return F.when(count > 0, count * F.log2(count.cast("double"))).otherwise(0.0)
 
-    def slide(state: Column, char: Column) -> Column:
-        held = state["held"]
-        full = F.size(held) == window
-        left = F.element_at(held, 1)
-        n_left = F.size(F.filter(held, lambda c: c == left))
-        n_new = F.size(F.filter(held, lambda c: c == char)) - F.when(full & (left == char), 1).otherwise(0)
-        total = (
-            state["total"]
-            + F.when(full, weight(n_left - 1) - weight(n_left)).otherwise(0.0)
-            + weight(n_new + 1) - weight(n_new)
-        )
-        now = F.concat(F.when(full, F.slice(held, 2, window - 1)).otherwise(held), F.array(char))
-        entropy = F.when(F.size(now) == window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
-        return F.struct(now.alias("held"), total.alias("total"), F.greatest(state["best"], entropy).alias("best"))
-
-    start = F.struct(F.array().cast("array<string>").alias("held"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    chars = F.filter(F.split(value, ""), lambda c: c != "")
-    return F.aggregate(chars, start, slide, lambda s: s["best"])
+    def bit(char: Column) -> Column:
+        return (char % _PER_NUMBER) * _BITS
+
+    def count_of(counts: Column, char: Column) -> Column:
+        number = F.element_at(counts, F.floor(char / _PER_NUMBER).cast("int") + 1)
+        return F.call_function("shiftright", number, bit(char)).bitwiseAND(F.lit(2**_BITS - 1))
+
+    def changed(counts: Column, char: Column, by: int) -> Column:
+        place = F.floor(char / _PER_NUMBER).cast("int")
+        return F.transform(counts, lambda n, i: n + F.when(i == place, F.call_function("shiftleft", F.lit(by).cast("long"), bit(char))).otherwise(0))
+
+    def slide(state: Column, pair: Column) -> Column:
+        at, counts = state["at"], state["counts"]
+        full = at >= window
+        char, left = pair["enters"], pair["leaves"]
+        kept = F.when(full, changed(counts, left, -1)).otherwise(counts)
+        lost = F.when(full, count_of(counts, left)).otherwise(0)
+        held = count_of(counts, char) - F.when(full & (left == char), 1).otherwise(0)
+        total = state["total"] + F.when(full, weight(lost - 1) - weight(lost)).otherwise(0.0) + weight(held + 1) - weight(held)
+        entropy = F.when(at + 1 >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
+        return F.struct((at + 1).alias("at"), changed(kept, char, 1).alias("counts"), total.alias("total"), F.greatest(state["best"], entropy).alias("best"))
+
+    numbers = -(-len(SYMBOLS) // _PER_NUMBER)
+    start = F.struct(
+        F.lit(0).alias("at"), F.array_repeat(F.lit(0).cast("long"), numbers).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    pairs = _once(chars, lambda all_chars: F.zip_with(
+        all_chars, F.slice(F.concat(F.array_repeat(F.lit(0), window), all_chars), 1, F.size(all_chars)),
+        lambda enters, leaves: F.struct(enters.alias("enters"), leaves.alias("leaves"))))
+    return F.aggregate(pairs, start, slide, lambda s: s["best"])
+
+
+def is_slug(value: Column) -> Column:
+    """Whether separators cut ``value`` into words and numbers only; the first word may follow a number directly."""
+    pieces = F.split(F.regexp_replace(value, "^[0-9]+", ""), SEPARATORS)
+    return (F.size(pieces) > 1) & F.forall(pieces, lambda piece: piece.rlike(PLAIN_PIECE))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", out: str = "secrets", allowed: Sequence[str] = ALLOWED) -> DataFrame:
@@ -100,50 +162,40 @@ def find_secrets(docs: DataFrame, text: str = "text", out: str = "secrets", allo
         return F.coalesce(*[F.when(value.rlike(pattern), bits) for pattern, bits in ENTROPY_LIMITS])
 
     def is_random(span: Column) -> Column:
-        fits = highest_entropy(span["value"]) >= limit(span["value"])
+        fits = ~is_slug(span["value"]) & (highest_entropy(span["value"]) >= limit(span["value"]))
         for pattern in allowed:
             fits = ~span["value"].rlike(pattern) & fits
         return fits
 
-    known = F.concat(*[_spans(whole, *form) for form in KNOWN_FORMS])
-    random = F.filter(_spans(whole, "entropy", CANDIDATE, 0, WINDOW_CHARS), is_random)
-    both = docs.withColumn(out, F.struct(known.alias("known"), random.alias("random")))
-    order = {kind: i for i, kind in enumerate([*(form[0] for form in KNOWN_FORMS), "entropy"])}
-
-    def earlier(a: Column, b: Column) -> Column:
-        rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-        x, y = (s["start"] * len(order) + rank[s["kind"]] for s in (a, b))
-        return F.when(x < y, -1).when(x > y, 1).otherwise(0)
-
-    found = F.col(out)
-
-    def is_new(span: Column) -> Column:
-        return ~F.exists(found["known"], lambda k: (k["start"] <= span["start"]) & (span["end"] <= k["end"]))
-
-    return both.withColumn(out, F.when(
-        (F.size(found["known"]) > 0) | (F.size(found["random"]) > 0),
-        F.array_sort(F.concat(found["known"], F.filter(found["random"], is_new)), earlier),
-    ).otherwise(found["known"]))
+    last = len(KNOWN_FORMS)
+    spans = [_spans(whole, rank, *form) for rank, form in enumerate(KNOWN_FORMS)]
+    candidates = _spans(whole, last, "entropy", CANDIDATE, 0, WINDOW_CHARS)
+    both = docs.withColumn(out, F.array_sort(F.concat(*spans, candidates)))
+    # By start, known forms first: a span lies inside a known one if any before it reaches as far.
+    known_ends = F.transform(out, lambda s: F.when(s["rank"] < last, s["end"]).otherwise(0))
+    marked = F.zip_with(out, _running(known_ends, _larger), lambda s, reach: F.struct(s.alias("span"), reach.alias("reach")))
+    new = F.filter(marked, lambda m: (m["span"]["rank"] < last) | (m["span"]["end"] > m["reach"]) & is_random(m["span"]))
+    shape = "array<struct<start: int, kind: string, end: int, value: string>>"
+    return both.withColumn(out, F.when(F.size(out) > 0, F.transform(
+        new, lambda m: F.struct(*[m["span"][name].alias(name) for name in ("start", "kind", "end", "value")]))).otherwise(F.array().cast(shape)))
 
 
 def redact(docs: DataFrame, text: str = "text", secrets: str = "secrets", mark: str = REDACTED) -> DataFrame:
     """Replace every secret in ``text`` by ``mark``; overlapping ones become one mark, other texts stay as they are."""
-    whole = F.col(text)
-
-    def add(done: Column, span: Column) -> Column:
-        gap = F.substring(whole, done["at"] + 1, span["start"] - done["at"])
-        fresh = span["start"] >= done["at"]
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(done["kept"], F.array(F.concat(gap, F.lit(mark))))).otherwise(done["kept"]).alias("kept"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
-    cut = F.aggregate(
-        secrets, start, add,
-        lambda done: F.concat(F.array_join(done["kept"], ""), F.substring(whole, done["at"] + 1, F.length(whole))),
-    )
-    return docs.withColumn(text, F.when(F.size(secrets) > 0, cut).otherwise(whole))
+    whole, spans = F.col(text), F.col(secrets)
+    reach = _running(F.transform(spans, lambda s: s["end"]), _larger)
+    # Text is only reached from its start, so each part of the spans first takes out its own stretch.
+    gaps = F.zip_with(spans, reach, lambda s, before: F.struct(before.alias("start"), s["start"].alias("end")))
+
+    def hidden(part: Column) -> Column:
+        begin = part[0]["start"]
+        taken = F.substring(whole, begin + 1, F.array_max(F.transform(part, lambda g: g["end"])) - begin)
+        return _once(taken, lambda stretch: F.array_join(F.transform(part, lambda g: F.when(
+            g["end"] >= g["start"], F.concat(F.substring(stretch, g["start"] - begin + 1, g["end"] - g["start"]), F.lit(mark)),
+        ).otherwise("")), ""))
+
+    rest = F.substring(whole, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(whole))
+    return docs.withColumn(text, F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(_parts(gaps), hidden), ""), rest)).otherwise(whole))
 
 
 def _listed(spans: Column) -> Column:
