@@ -302,16 +302,25 @@ def health_episodes(diagnoses: DataFrame, chunk_seconds: int = 86400) -> DataFra
     )
 
 
-def hourly_history(readings: DataFrame, fields: Sequence[str] = SENSOR_FIELDS) -> DataFrame:
-    """Count, mean, least and largest value per tray, whole UTC hour and sensor field that has any."""
+def hourly_sums(readings: DataFrame, fields: Sequence[str] = SENSOR_FIELDS) -> DataFrame:
+    """One row per tray and whole UTC hour with a struct of count, mean, least and largest value per sensor field."""
     hour = F.timestamp_seconds(time_chunk(F.col("device_ts"), 3600) * 3600)
-    sums = readings.groupBy("tray_id", hour.alias("hour_start")).agg(*[
+    return readings.groupBy("tray_id", hour.alias("hour_start")).agg(*[
         F.struct(F.lit(f).alias("variable"), F.count(f).alias("n"), F.avg(f).alias("mean"), F.min(f).alias("min"),
                  F.max(f).alias("max")).alias(f) for f in fields
     ])
+
+
+def history_rows(sums: DataFrame, fields: Sequence[str] = SENSOR_FIELDS) -> DataFrame:
+    """One row per tray, hour and field that has any value, from :func:`hourly_sums`."""
     return sums.select("tray_id", "hour_start", F.inline(F.array(*fields))).where("n > 0")
 
 
+def hourly_history(readings: DataFrame, fields: Sequence[str] = SENSOR_FIELDS) -> DataFrame:
+    """Count, mean, least and largest value per tray, whole UTC hour and sensor field that has any."""
+    return history_rows(hourly_sums(readings, fields), fields)
+
+
 # --------------------------------------------------------------------- control
 
 CONTROL_VARIABLES = ("temperature", "humidity", "ph", "N", "P", "K")

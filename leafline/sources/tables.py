@@ -113,3 +113,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one farm table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
+
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """Read the Parquet files of ``path``, a folder or a single file, as a stream."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # As a pattern, the path may lead to one file as well as to a folder of files.
+    return reader.parquet(path.rstrip("/")[:-1] + f"[{path.rstrip('/')[-1]}]")

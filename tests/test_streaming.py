@@ -1,28 +1,39 @@
-"""Stream equals batch: several micro-batches, out-of-order rows and a restart."""
+"""The selection stream equals the batch job: several micro-batches, late rows, a restart and repeated input."""
 
 from __future__ import annotations
 
-import os
-
 from conftest import assert_same_rows
 from leafline.operators import farms
 from leafline.sources.tables import read_table
-from leafline.streaming import selections as sel_stream
+from leafline.streaming import selections, upserts
 
 
-def _split_into_files(df, folder, parts):
-    """Write a table as several files, rows shuffled so arrival order is mixed."""
-    df.repartition(parts).write.mode("overwrite").parquet(folder)
-    return folder
+def _same(got, expected):
+    assert_same_rows(got.select(*expected.columns), [r.asDict() for r in expected.collect()], expected.columns)
 
 
 def test_selection_stream_equals_batch(spark, sf001, scratch):
-    selections = read_table(spark, sf001, "crop_selections")
-    source = os.path.join(scratch, "source")
-    _split_into_files(selections, source, 3)
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    sel_stream.start_selection_changes(spark, source, out, ckpt, max_files=1).awaitTermination()
-    expected = farms.selection_changes(selections)
-    assert_same_rows(sel_stream.changes_table(spark, out), [r.asDict() for r in expected.collect()], expected.columns)
-    pub = farms.last_change(expected)
-    assert_same_rows(sel_stream.published_table(spark, out), [r.asDict() for r in pub.collect()], pub.columns)
+    table = read_table(spark, sf001, "crop_selections")
+    out, source = f"{scratch}/out", f"{scratch}/source"
+    # Rows shuffled over the files: most come late.  The second run starts from the first one's checkpoint.
+    for half in table.randomSplit([0.5, 0.5], seed=3):
+        half.repartition(2).write.mode("append").parquet(source)
+        selections.start_selection_changes(spark, source, out, max_files=1).awaitTermination()
+    expected = farms.selection_changes(table)
+    _same(selections.changes_table(spark, out), expected)
+    _same(selections.published_table(spark, out), farms.last_change(expected))
+    table.limit(50).write.mode("append").parquet(source)
+    selections.start_selection_changes(spark, source, out).awaitTermination()
+    _same(selections.changes_table(spark, out), expected)
+
+
+def test_upserts_rewrite_only_their_buckets(spark, scratch):
+    folder, rows = f"{scratch}/table", spark.range(200).selectExpr("id AS k", "id * 2 AS v")
+    upserts.create(spark, folder, rows.schema)
+    upserts.upsert(rows, folder, ["k"])
+    files = set(upserts.read(spark, folder, rows.schema).inputFiles())
+    for _ in range(2):
+        upserts.upsert(spark.createDataFrame([(7, -1), (900, 5)], rows.schema), folder, ["k"])
+        now = {r.k: r.v for r in upserts.read(spark, folder, rows.schema).collect()}
+        assert now == {k: 2 * k for k in range(200)} | {7: -1, 900: 5}
+    assert len(files - set(upserts.read(spark, folder, rows.schema).inputFiles())) <= 2
