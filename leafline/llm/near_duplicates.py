@@ -30,8 +30,11 @@ RUNS = 12
 SMALL_BUCKET = 2048
 # Three standard deviations of the estimate below the wanted similarity.
 MARGIN = 3 * np.sqrt(SIMILARITY * (1 - SIMILARITY) / TOKENS)
-# Shingles of one block in the exact comparison; a larger group is compared block by block.
+# Shingles and sets of one block in the exact comparison; a larger group is compared block by block.
 BLOCK_SHINGLES = 400_000
+BLOCK_SETS = 1500
+# The sets of a large bucket meet its smallest id in so many tasks.
+SPREAD = 32
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 2**63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -131,7 +134,9 @@ def candidate_links(sets: DataFrame, runs: int = RUNS, small: int = SMALL_BUCKET
             break
         depth += 1
         leads = large.select("lead").distinct().join(sets.select(F.col("id").alias("lead"), F.col("tokens").alias("lead_tokens")), "lead")
-        near = saved(large.join(sets, "id").join(leads, "lead").withColumn("share", _equal_share("tokens", "lead_tokens")).drop("lead_tokens"))
+        leads = leads.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        spread = large.join(sets, "id").withColumn("spread", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
+        near = saved(spread.join(leads, ["lead", "spread"]).withColumn("share", _equal_share("tokens", "lead_tokens")).drop("lead_tokens", "spread"))
         links.append(near.filter((F.col("share") >= SIMILARITY - MARGIN) & (F.col("id") != F.col("lead"))).select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct())
         draw = [F.pmod(F.xxhash64("path", F.lit(depth), F.lit(j)), F.lit(TOKENS)).cast("int") for j in range(2)]
         step = [F.xxhash64("path", d, F.col("tokens").substr(d * 4 + 1, F.lit(4))) for d in draw]
@@ -177,11 +182,12 @@ def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def similar_sets(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Compare all sets of a candidate group exactly: (id, lead, links) per set and cell.
 
-    A group of more shingles than a block holds is cut into blocks, and each
+    A group of more shingles or sets than a block holds is cut into blocks, and each
     pair of blocks is a cell of its own.
     """
     members = saved(groups.join(sets.select("id", "size", "copies"), "id"))
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = members.groupBy("component").agg(F.ceil(F.greatest(
+        F.sum("size") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_SETS)).cast("int").alias("blocks"))
     placed = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
 
     @F.pandas_udf("array<long>")
