@@ -201,6 +201,28 @@ def davies_bouldin(spread: dict, ids: list, stats: ClusterStats) -> float | None
     return float(np.mean(worst))
 
 
+def nearest_centre_hits(
+    known: DataFrame, tested: DataFrame, col: str = "embedding", cluster: str = "cluster",
+) -> tuple[int, int | None]:
+    """Number of ``tested`` points, and of those nearest to their own cluster's centre among the ``known`` ones.
+
+    Ties go to the smallest cluster.  Without tested or known points there is nothing to count: None.
+    """
+    ids, stats = cluster_stats(known, col, cluster)
+    count = tested.count()
+    if not ids or not count:
+        return count, None
+
+    @F.pandas_udf("boolean")
+    def hit(vectors: pd.Series, own: pd.Series) -> pd.Series:
+        if not len(vectors):
+            return pd.Series([], dtype=bool)
+        apart = np.linalg.norm(np.stack(vectors.to_numpy())[:, None, :] - stats.centroids[None], axis=2)
+        return pd.Series(np.array(ids)[apart.argmin(axis=1)] == own.to_numpy())
+
+    return count, tested.where(hit(col, cluster)).count()
+
+
 def _distance_sums(left: np.ndarray, right: np.ndarray, right_cluster: np.ndarray, clusters: np.ndarray) -> np.ndarray:
     """For each left point, the summed distance to right points of each cluster."""
     sq = (left ** 2).sum(1)[:, None] + (right ** 2).sum(1)[None, :] - 2.0 * left @ right.T

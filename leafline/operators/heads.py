@@ -139,7 +139,7 @@ def _arrays(b: pd.DataFrame, sensors: int):
     return x, s
 
 
-def score(spark: SparkSession, df: DataFrame, params: dict, sensors: int = 7, keep: Sequence[str] = ()) -> DataFrame:
+def score(spark: SparkSession, df: DataFrame, params: dict, sensors: int = 7, keep: Sequence[str] = (), key: str = "path") -> DataFrame:
     """Visual and fused logits, intensity, fused probabilities and prediction per row, with the columns ``keep``."""
     bc = spark.sparkContext.broadcast(params)
 
@@ -152,7 +152,7 @@ def score(spark: SparkSession, df: DataFrame, params: dict, sensors: int = 7, ke
             c = forward(p, x, s)
             probs = _softmax(c["fused"])
             yield pd.DataFrame({
-                "path": b["path"],
+                key: b[key],
                 **{k: b[k] for k in keep},
                 "visual_logits": list(c["visual"]),
                 "fused_logits": list(c["fused"]),
@@ -162,7 +162,7 @@ def score(spark: SparkSession, df: DataFrame, params: dict, sensors: int = 7, ke
             })
 
     schema = T.StructType([
-        T.StructField("path", T.StringType()),
+        df.schema[key],
         *[df.schema[k] for k in keep],
         T.StructField("visual_logits", T.ArrayType(T.DoubleType())),
         T.StructField("fused_logits", T.ArrayType(T.DoubleType())),
@@ -170,7 +170,7 @@ def score(spark: SparkSession, df: DataFrame, params: dict, sensors: int = 7, ke
         T.StructField("probs", T.ArrayType(T.DoubleType())),
         T.StructField("pred_id", T.IntegerType()),
     ])
-    cols = ["path", *keep, "embedding"] + (["sensor"] if "sensor" in df.columns else [])
+    cols = [key, *keep, "embedding"] + (["sensor"] if "sensor" in df.columns else [])
     return df.select(*cols).mapInPandas(fn, schema)
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -217,15 +217,16 @@ def attach_latest(
 
 # --------------------------------------------------------------------- fusion
 
+def fused_vector(neural: Column, gate: Column, w: float, width: int = len(HEALTH_CLASSES)) -> Column:
+    """w * neural + (1 - w) * gate, or whichever is present."""
+    blended = F.array(*[F.lit(w) * neural[i] + F.lit(1.0 - w) * gate[i] for i in range(width)])
+    return F.when(neural.isNotNull() & gate.isNotNull(), blended).when(neural.isNotNull(), neural).when(gate.isNotNull(), gate)
+
+
 def fuse(df: DataFrame, neural: str = "neural_probs", gate: str = "gate", w: float = 0.7, width: int = len(HEALTH_CLASSES)) -> DataFrame:
-    """w * neural + (1 - w) * gate, or whichever is present; arg-max diagnosis."""
+    """The fused class vector of camera and gate, its arg-max diagnosis and which of the two were there."""
     n, g = F.col(neural), F.col(gate)
-    blended = F.array(*[F.lit(w) * n[i] + F.lit(1.0 - w) * g[i] for i in range(width)])
-    fused = (
-        F.when(n.isNotNull() & g.isNotNull(), blended)
-        .when(n.isNotNull(), n)
-        .when(g.isNotNull(), g)
-    )
+    fused = fused_vector(n, g, w, width)
     source = (
         F.when(n.isNotNull() & g.isNotNull(), F.lit("fused"))
         .when(n.isNotNull(), F.lit("camera"))
@@ -302,6 +303,37 @@ def health_episodes(diagnoses: DataFrame, chunk_seconds: int = 86400) -> DataFra
     )
 
 
+def conditions_before(episodes: DataFrame, readings: DataFrame, hours: int = 24, fields: Sequence[str] = SENSOR_FIELDS) -> DataFrame:
+    """Per diagnosis and sensor field: the mean in the ``hours`` before its episodes began, and over all readings.
+
+    Readings meet the episodes of their tray by whole hours, so a tray is many
+    keys; hours that lie wholly in the time before an episode are summed first.
+    """
+    def sums(names: Sequence[str]) -> list[Column]:
+        return [F.struct(F.count(c).alias("n"), F.sum(c).alias("sum")).alias(c) for c in names]
+
+    span = hours * 3600
+    chunked = readings.select("tray_id", "device_ts", *fields, time_chunk(F.col("device_ts"), 3600).alias("hour"))
+    starts = episodes.select("tray_id", "diagnosis_id", F.unix_micros("started_at").alias("at"), time_chunk(F.col("started_at"), 3600).alias("begin"))
+    whole = starts.select("tray_id", "diagnosis_id", F.explode(F.sequence(F.col("begin") - hours + 1, F.col("begin") - 1)).alias("hour"))
+    whole = whole.join(chunked.groupBy("tray_id", "hour").agg(*sums(fields)), ["tray_id", "hour"])
+    edges = starts.select("tray_id", "diagnosis_id", "at", F.explode(F.array(F.col("begin") - hours, "begin")).alias("hour"))
+    before = F.col("at") - F.unix_micros("device_ts")
+    edges = edges.join(chunked, ["tray_id", "hour"]).where((before > 0) & (before <= span * 1_000_000))
+    parts = whole.select("diagnosis_id", *fields).unionByName(edges.select(
+        "diagnosis_id", *[F.struct(F.when(F.col(f).isNotNull(), 1).otherwise(0).cast("long").alias("n"), F.col(f).alias("sum")).alias(f) for f in fields]))
+
+    def rows(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return totals.select(*keys, F.inline(F.array(*[F.struct(F.lit(f).alias("variable"), F.col(f"{f}.n").alias("n"), F.col(f"{f}.sum").alias("sum")) for f in fields])))
+
+    found = rows(parts.groupBy("diagnosis_id").agg(*[F.struct(F.sum(f"{f}.n").alias("n"), F.sum(f"{f}.sum").alias("sum")).alias(f) for f in fields]), ["diagnosis_id"])
+    overall = rows(readings.agg(*sums(fields)), []).select("variable", (F.col("sum") / F.col("n")).alias("mean_all"))
+    counts = episodes.groupBy("diagnosis_id", "diagnosis").agg(F.count(F.lit(1)).alias("episodes"))
+    n = F.coalesce("n", F.lit(0)).cast("long")
+    return counts.join(F.broadcast(overall)).join(found, ["diagnosis_id", "variable"], "left").select(
+        "diagnosis_id", "diagnosis", "variable", "episodes", n.alias("n"), F.when(n > 0, F.col("sum") / n).alias("mean_before"), "mean_all")
+
+
 def hourly_sums(readings: DataFrame, fields: Sequence[str] = SENSOR_FIELDS) -> DataFrame:
     """One row per tray and whole UTC hour with a struct of count, mean, least and largest value per sensor field."""
     hour = F.timestamp_seconds(time_chunk(F.col("device_ts"), 3600) * 3600)

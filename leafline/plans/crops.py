@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leafline.functions.columns import nan_to_null
 from leafline.functions.vocab import CROP_CATEGORICALS, CROP_LABEL, CROP_NUMERICS, SETPOINT_LIMITS
 from leafline.operators import tabular
 from leafline.session import job_folder
-from leafline.sources.csv_files import read_csv, write_csv
+from leafline.sources.csv_files import profile_csv, read_csv, write_csv
 from leafline.sources.tables import SCHEMAS, read_table
 
 
@@ -181,3 +182,19 @@ def csv_exchange(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     write_csv(read_table(spark, tables_dir, "crop_samples"), out_dir)
     table = read_csv(spark, out_dir, SCHEMAS["crop_samples"])
     return tabular.nulls_for_nan(table, CROP_NUMERICS)
+
+
+def csv_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the crop table as CSV and tell each column's type and content from the written text."""
+    out_dir = out_dir or job_folder(spark, "crop_csv")
+    write_csv(read_table(spark, tables_dir, "crop_samples"), out_dir)
+    return profile_csv(spark, out_dir)
+
+
+_PROFILED = [(f.name, T.StringType() == f.dataType, T.DoubleType() == f.dataType) for f in SCHEMAS["crop_samples"]]
+PROFILE_CROP_CSV_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, {i} AS position, '{'string' if text else 'double' if real else 'integer'}' AS type, "
+    f"COUNT(*) FILTER (v IS NULL) AS missing, COUNT(DISTINCT v) AS distinct_values, {'NULL, NULL' if text else 'CAST(MIN(v) AS DOUBLE), CAST(MAX(v) AS DOUBLE)'} "
+    f"FROM (SELECT {f'CASE WHEN isnan({name}) THEN NULL ELSE {name} END' if real else name} AS v FROM crop_samples)"
+    for i, (name, text, real) in enumerate(_PROFILED)).replace("NULL, NULL", "CAST(NULL AS DOUBLE) AS min, CAST(NULL AS DOUBLE) AS max").replace(
+    "CAST(MIN(v) AS DOUBLE), CAST(MAX(v) AS DOUBLE)", "CAST(MIN(v) AS DOUBLE) AS min, CAST(MAX(v) AS DOUBLE) AS max")

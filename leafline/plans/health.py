@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.functions.columns import argmax, class_name
 from leafline.functions.vocab import HEALTH_CLASSES
 from leafline.operators import evaluation
+from leafline.operators.sensors import fused_vector
 from leafline.plans.sensors import frame_diagnoses
 from leafline.sources.tables import read_table
 
@@ -181,3 +184,13 @@ def fused_diagnosis_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(argmax(F.col("neural_probs")) == F.col("true_id")).alias("camera_correct"),
         F.count_if(F.col("diagnosis_id") == F.col("true_id")).alias("diagnosis_correct"),
     ).select("source", "true_id", class_name(F.col("true_id")).alias("label"), "frames", "camera_correct", "diagnosis_correct")
+
+
+def fusion_weight_accuracy(spark: SparkSession, tables_dir: str, percents: Sequence[int] = range(0, 101, 10)) -> DataFrame:
+    """How many reviewed frames each weight of the camera against the sensor gate would diagnose rightly."""
+    truth = evaluation.latest_review_labels(read_table(spark, tables_dir, "frame_reviews")).where("true_id IS NOT NULL")
+    frames = frame_diagnoses(spark, tables_dir).join(truth.select("frame_id", "true_id"), "frame_id")
+    right = {p: argmax(fused_vector(F.col("neural_probs"), F.col("gate"), p / 100)) == F.col("true_id") for p in percents}
+    counts = frames.agg(F.count(F.lit(1)).alias("frames"), *[F.count_if(hit).alias(str(p)) for p, hit in right.items()])
+    rows = F.inline(F.array(*[F.struct(F.lit(p).alias("camera_percent"), "frames", F.col(str(p)).alias("correct")) for p in percents]))
+    return counts.select(rows).withColumn("accuracy", F.col("correct") / F.greatest("frames", F.lit(1)))

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafline.functions.columns import class_name
 from leafline.operators import augmentation, clustering, evaluation, heads, images, tabular, training
 from leafline.operators.encoder import DESCRIPTOR_WIDTH, pooled_descriptor
 from leafline.session import job_folder
@@ -127,3 +128,17 @@ def evaluate_health_heads(
     report = evaluation.classification_report(spark, spark.read.parquet(os.path.join(out_dir, "confusion_matrix")))
     report.write.parquet(os.path.join(out_dir, "classification_report"))
     return spark.read.parquet(os.path.join(out_dir, "classification_report"))
+
+
+def live_frame_diagnoses(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Diagnose every camera frame that has an embedding with the saved heads of the leaf archive.
+
+    ``model_dir`` is the folder of an earlier ``fit_health_heads``; without one, heads are fitted and saved first.
+    """
+    if model_dir is None:
+        model_dir = job_folder(spark, "health_heads")
+        fit_health_heads(spark, tables_dir, out_dir=model_dir)
+    params = training.load_weights(spark, os.path.join(model_dir, "checkpoint"))
+    frames = read_table(spark, tables_dir, "frame_embeddings").where("embedding IS NOT NULL")
+    return heads.score(spark, frames, params, key="frame_id").select(
+        "frame_id", "pred_id", class_name(F.col("pred_id")).alias("pred_label"), "probs")

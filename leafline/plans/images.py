@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.vocab import HEALTH_CLASSES, HEALTH_FOLDERS
 from leafline.operators import augmentation, images, tabular
+from leafline.operators.ordering import time_chunk
 from leafline.session import job_folder
 from leafline.sources import leaf_archive
 from leafline.sources.tables import read_table
@@ -184,3 +185,25 @@ def augmented_training_images(spark: SparkSession, tables_dir: str, seed: int =
 def resize_report(spark: SparkSession, tables_dir: str, size: int = 224) -> DataFrame:
     """Per segmented image: normalized tensor shape and per-channel means."""
     return images.tensor_summary(images.segment_leaves(_decoded(spark, tables_dir)), size)
+
+
+def canopy_growth(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much of the camera's view the leaves fill on each tray, day by day.
+
+    Photos that do not decode are written to ``out_dir``/quarantine with the reason.
+    """
+    out_dir = out_dir or job_folder(spark, "canopy")
+    photos = read_table(spark, tables_dir, "camera_photos").select(F.col("frame_id").cast("string").alias("path"), "content")
+    decoded = leaf_archive.decode_contents(photos).persist()
+    decoded.where("error IS NOT NULL").select(F.col("path").cast("long").alias("frame_id"), "error").write.parquet(f"{out_dir}/quarantine")
+
+    def fn(path, bgr):
+        mask, _ = images.segment(bgr)
+        return {"frame_id": int(path), "share": float(mask.sum()) / mask.size}
+
+    images.map_images(decoded.where("error IS NULL"), fn, "frame_id long, share double").write.parquet(f"{out_dir}/shares")
+    decoded.unpersist()
+    frames = read_table(spark, tables_dir, "camera_frames").select("frame_id", "tray_id", "ts")
+    day = F.timestamp_seconds(time_chunk(F.col("ts"), 86400) * 86400).cast("date")
+    return spark.read.parquet(f"{out_dir}/shares").join(frames, "frame_id").groupBy("tray_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("photos"), F.avg("share").alias("leaf_share"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.vocab import HEALTH_CLASSES, SENSOR_FIELDS, SENSOR_VALID_RANGES
 from leafline.operators import farms, sensors
+from leafline.session import checkpoint_root
 from leafline.sources.tables import read_table
 
 PI_GAINS = {"kp": 2.0, "ki": 0.5}
@@ -153,6 +154,13 @@ def health_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- SQL checks
 
+def conditions_before_illness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean sensor values in the day before each kind of plant stress first showed, beside the overall means."""
+    checkpoint_root(spark)
+    # Episodes are few and used three times.
+    return sensors.conditions_before(health_episodes(spark, tables_dir).checkpoint(), sensor_readings(spark, tables_dir))
+
+
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
@@ -397,3 +405,16 @@ FROM periods p LEFT JOIN farm_readings r
   ON r.farm_id = p.farm_id AND r.device_ts >= p.period_start AND (p.period_end IS NULL OR r.device_ts < p.period_end)
 GROUP BY p.farm_id, p.seq, p.selected_crop, p.period_start, p.period_end"""
 )
+
+CONDITIONS_BEFORE_ILLNESS_SQL = (
+    TRAY_HEALTH_EPISODES_SQL.replace("WITH ", "WITH episodes AS (WITH ", 1) + "), " + _READINGS_CTES.strip().removeprefix("WITH ")
+    + ", tall AS (SELECT tray_id, device_ts, unnest([" + ", ".join(f"{{'variable': '{f}', 'value': {f}}}" for f in SENSOR_FIELDS)
+    + """], recursive := true) FROM readings),
+overall AS (SELECT variable, AVG(value) AS mean_all FROM tall GROUP BY variable),
+counts AS (SELECT diagnosis_id, diagnosis, COUNT(*) AS episodes FROM episodes GROUP BY ALL),
+before AS (
+  SELECT e.diagnosis_id, l.variable, COUNT(l.value) AS n, AVG(l.value) AS mean_before FROM episodes e JOIN tall l
+  ON e.tray_id = l.tray_id AND l.device_ts < e.started_at AND l.device_ts >= e.started_at - INTERVAL 24 HOUR GROUP BY ALL)
+SELECT c.diagnosis_id, c.diagnosis, o.variable, c.episodes, COALESCE(b.n, 0) AS n, b.mean_before, o.mean_all
+FROM counts c CROSS JOIN overall o LEFT JOIN before b ON b.diagnosis_id = c.diagnosis_id AND b.variable = o.variable
+""")

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leafline.functions import jpeg, png
 from leafline.functions.columns import IMAGE_SUFFIX
-from leafline.functions.png import PngError, decode_png
 from leafline.functions.vocab import HEALTH_CLASSES, HEALTH_FOLDERS
 
 UNLABELED_ROOT = "farmdata/unlabeled"
@@ -77,13 +77,13 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(batch["path"], batch["content"]):
             out["path"].append(path)
             try:
-                rgb, stored = decode_png(content)
+                rgb, stored = jpeg.decode_jpeg(content) if content.startswith(jpeg.SIGNATURE) else png.decode_png(content)
                 out["height"].append(rgb.shape[0])
                 out["width"].append(rgb.shape[1])
                 out["channels_in"].append(stored)
                 out["pixels"].append(np.ascontiguousarray(rgb[:, :, ::-1]).tobytes())
                 out["error"].append(None)
-            except PngError as exc:
+            except (png.PngError, jpeg.JpegError) as exc:
                 out["height"].append(None)
                 out["width"].append(None)
                 out["channels_in"].append(None)
@@ -98,7 +98,12 @@ def decode_all(files: DataFrame) -> DataFrame:
     ``pixels`` is height*width*3 bytes, row by row, blue-green-red per pixel
     (Spark's image layout).  Grey is copied to all channels, alpha dropped.
     """
-    return image_candidates(files).select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return decode_contents(image_candidates(files))
+
+
+def decode_contents(files: DataFrame) -> DataFrame:
+    """As :func:`decode_all`, for rows of ``path`` and ``content`` whatever their names; PNG and JPEG are told apart by their bytes."""
+    return files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
 def decoded_images(files: DataFrame) -> DataFrame:

@@ -95,6 +95,18 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("selected_crop", T.StringType()),
         T.StructField("client", T.IntegerType()),
     ]),
+    "camera_photos": T.StructType([
+        T.StructField("frame_id", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
+    "frame_embeddings": T.StructType([
+        T.StructField("frame_id", T.LongType()),
+        T.StructField("embedding", T.ArrayType(T.FloatType())),
+    ]),
+    "leaf_encoders": T.StructType(
+        [T.StructField("encoder_id", T.LongType()), T.StructField("saved_at", T.TimestampType())]
+        + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("kernels_1", "bias_1", "kernels_2", "bias_2")]
+    ),
     "crop_models": T.StructType(
         [T.StructField("model_id", T.LongType()), T.StructField("saved_at", T.TimestampType()),
          T.StructField("crops", T.ArrayType(T.StringType()))]
