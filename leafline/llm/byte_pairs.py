@@ -1,14 +1,15 @@
 """Byte-level BPE: encode whole texts to token ids and decode ids to text.
 
-Encoding keeps an index of all positions in a batch where each adjacent pair of
-tokens occurs.  Active pairs are merged in ascending rank, at all their positions
-at once, and each merge updates only the index entries beside it.
+Encoding keeps an index from each pair of tokens to the list of all positions in
+a batch where it occurs.  Pairs are taken in ascending merge rank and merged at
+all their positions at once; only the lists of the pairs beside a merge change.
 Only words a worker has not met yet enter the index; every text is then put
 together from its words.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import re
@@ -68,6 +69,7 @@ class BytePairs:
         self._made = np.array([vocab[a + b] for a, b in merges], np.int64)
         self._pair_rank = np.argsort(pairs)
         self._pairs = pairs[self._pair_rank]
+        self._byte_ranks = self._ranks(np.repeat(self._first, 256), np.tile(self._first, 256)).reshape(256, 256)
         self._split = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
         self._known: dict[str, bytes] = {}
 
@@ -80,50 +82,64 @@ class BytePairs:
     def merge_words(self, words: list[str]) -> list[bytes]:
         """Token ids of each word, as packed 32-bit integers.
 
-        ``rank`` is the occurrence index: for every position of the batch, the
-        rank of the pair that starts there, so that one comparison yields all
-        positions of a pair.  Each pass applies, in every word, its lowest
-        active rank at all positions where it occurs, from the left, and looks
-        up only the pairs beside a merge again.  Ranks thus rise within each
-        word, as a merged token only takes part in merges of higher rank.
+        A merged token only takes part in merges of higher rank, so every rank
+        comes up once.  ``rank`` tells for each position which pair starts there
+        now: lists keep positions whose pair has changed since.
         """
         raw = [w.encode("utf-8", "replace") for w in words]
-        token = self._first[np.frombuffer(b"".join(raw), np.uint8)]
+        data = np.frombuffer(b"".join(raw), np.uint8)
         size = np.fromiter(map(len, raw), np.int64, len(raw))
-        word = np.repeat(np.arange(len(raw)), size)
-        rank = np.full(len(token), _NONE, np.int64)
-        joint = np.flatnonzero(word[1:] == word[:-1])
-        rank[joint] = self._ranks(token[joint], token[joint + 1])
-        ready: list[tuple[np.ndarray, np.ndarray]] = []
-        while len(token):
-            starts = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
-            lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(token))))
-            done = lowest == _NONE
-            if done.any():
-                ready.append((word[done], token[done]))
-                token, word, rank, lowest = token[~done], word[~done], rank[~done], lowest[~done]
-                if not len(token):
-                    break
-            found = np.flatnonzero(rank == lowest)
-            first = np.concatenate(([True], np.diff(found) > 1))  # of a run like a-a-a, whose pairs overlap
-            found = found[(found - found[np.maximum.accumulate(np.where(first, np.arange(len(found)), 0))]) % 2 == 0]
-            token[found] = self._made[rank[found]]
-            kept = np.ones(len(token), bool)
-            kept[found + 1] = False
-            token, word, rank = token[kept], word[kept], rank[kept]
-            changed = found - np.arange(len(found))
-            changed = np.unique(np.concatenate((changed, changed[changed > 0] - 1)))
-            rank[changed] = _NONE
-            changed = changed[changed + 1 < len(token)]
-            changed = changed[word[changed] == word[changed + 1]]
-            rank[changed] = self._ranks(token[changed], token[changed + 1])
-        if not ready:
-            return [b""] * len(words)
-        word = np.concatenate([w for w, _ in ready])
-        order = np.argsort(word, kind="stable")
-        packed = np.concatenate([t for _, t in ready])[order].astype(np.int32).tobytes()
-        ends = np.searchsorted(word[order], np.arange(len(words) + 1)) * 4
-        return [packed[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
+        word_ends = np.cumsum(size)
+        end = len(data)  # stands for "no neighbour in this word"
+        token = np.append(self._first[data], -1)
+        after, before = np.arange(1, end + 2), np.arange(-1, end)
+        after[word_ends[size > 0] - 1] = after[end] = end
+        before[(word_ends - size)[size > 0]] = before[end] = end
+        rank = np.full(end + 1, _NONE, np.int64)
+        index: dict[int, list[np.ndarray]] = {}
+        active: list[int] = []
+
+        def enter(places: np.ndarray, ranks: np.ndarray) -> None:
+            """Put places into the lists of the pairs that start there."""
+            rank[places] = ranks
+            known = np.flatnonzero(ranks != _NONE)
+            if not len(known):
+                return
+            places, ranks = places[known], ranks[known]
+            order = np.argsort(ranks, kind="stable")
+            places, ranks = places[order], ranks[order]
+            starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
+            for pair, a, b in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
+                if pair not in index:
+                    index[pair] = []
+                    heapq.heappush(active, pair)
+                index[pair].append(places[a:b])
+
+        joint = np.flatnonzero(after[:end] != end)
+        enter(joint, self._byte_ranks[data[joint], data[joint + 1]])
+        while active:
+            pair = heapq.heappop(active)
+            lists = index.pop(pair)
+            at = lists[0] if len(lists) == 1 else np.unique(np.concatenate(lists))
+            at = at[rank[at] == pair]
+            if not len(at):
+                continue
+            follows = after[at[:-1]] == at[1:]
+            if follows.any():  # a run like a-a-a, whose pairs overlap: every second one is merged
+                number = np.arange(len(at))
+                at = at[(number - np.maximum.accumulate(np.where(np.concatenate(([True], ~follows)), number, 0))) % 2 == 0]
+            gone = after[at]
+            token[at], token[gone], rank[gone] = self._made[pair], -1, _NONE
+            after[at] = after[gone]
+            before[after[at]] = at
+            beside = np.concatenate((at, before[at]))
+            beside = np.unique(beside[beside != end])
+            right = after[beside]
+            enter(beside, np.where(right == end, _NONE, self._ranks(token[beside], token[right])))
+        kept = token >= 0
+        packed = token[kept].astype(np.int32).tobytes()
+        cuts = (4 * np.concatenate(([0], np.cumsum(kept)))[np.concatenate(([0], word_ends))]).tolist()
+        return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _words(self, text: str) -> list[str]:
         if self._split is None or not self._split.search(text):
