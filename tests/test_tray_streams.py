@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
+from leafline.operators import farms
 from leafline.plans import live, sensors
 from leafline.sources.tables import read_table
-from leafline.streaming import trays
+from leafline.streaming import trays, upserts
 
 
 def _same(got, expected):
@@ -65,6 +66,23 @@ def test_jobs_over_the_table_folder(spark, sf0001, scratch):
     _same(live.frames_with_readings(spark, sf0001, scratch), sensors.frames_with_readings(spark, sf0001))
 
 
+def test_farm_documents_follow_selections_and_sensors(spark, sf0001, scratch):
+    first = live.farm_documents(spark, sf0001, scratch).collect()
+    written = set(upserts.read(spark, f"{scratch}/live", live.farm_documents(spark, sf0001, scratch).schema).inputFiles())
+    again = live.farm_documents(spark, sf0001, scratch)
+    assert sorted(again.collect()) == sorted(first) and set(again.inputFiles()) == written
+    published = {r.farm_id: r.predicted_crop for r in farms.last_change(farms.selection_changes(read_table(spark, sf0001, "crop_selections"))).collect()}
+    docs = {r.farm_id: r for r in read_table(spark, sf0001, "farm_docs").collect()}
+    tray_farms = {r.tray_id: r.farm_id for r in read_table(spark, sf0001, "trays").collect()}
+    assert {r.farm_id for r in first} == {*docs, *tray_farms.values()}
+    readings = sorted(sensors.sensor_readings(spark, sf0001).collect(), key=lambda r: (r.device_ts, r.seq, r.tray_id))
+    newest = {tray_farms[r.tray_id]: r.ph for r in readings if r.ph is not None and r.tray_id in tray_farms}
+    for row in first:
+        stored = docs.get(row.farm_id)
+        assert row.predicted_crop == published.get(row.farm_id, stored.ai_output and stored.ai_output.predicted_crop if stored else "")
+        assert row.ph == newest.get(row.farm_id, stored.sensors and stored.sensors.ph if stored else 0.0)
+
+
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
 def test_health_episodes(spark, request, tables):
     folder = request.getfixturevalue(tables)
