@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from leafline.llm.common import read_corpus, small_text_batches, text_or_empty
 
-# Words a worker remembers before it starts anew; bounds its memory.
-REMEMBERED_WORDS = 400_000
+# Words a worker remembers before it starts anew; bounds its memory to some 200 MB.
+REMEMBERED_WORDS = 1_000_000
 _PAIR_BASE = 1 << 31
 _NONE = 1 << 40
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -120,8 +120,10 @@ class BytePairs:
         while active:
             pair = heapq.heappop(active)
             lists = index.pop(pair)
-            at = lists[0] if len(lists) == 1 else np.unique(np.concatenate(lists))
+            at = lists[0] if len(lists) == 1 else np.sort(np.concatenate(lists))
             at = at[rank[at] == pair]
+            if len(lists) > 1 and len(at) > 1:
+                at = at[np.concatenate(([True], at[1:] != at[:-1]))]
             if not len(at):
                 continue
             follows = after[at[:-1]] == at[1:]
@@ -132,8 +134,8 @@ class BytePairs:
             token[at], token[gone], rank[gone] = self._made[pair], -1, _NONE
             after[at] = after[gone]
             before[after[at]] = at
-            beside = np.concatenate((at, before[at]))
-            beside = np.unique(beside[beside != end])
+            left = before[at]
+            beside = np.concatenate((at, left[(left != end) & (rank[left] != pair)]))  # merged ones are there already
             right = after[beside]
             enter(beside, np.where(right == end, _NONE, self._ranks(token[beside], token[right])))
         kept = token >= 0
@@ -159,9 +161,9 @@ class BytePairs:
             known.clear()
         if not known:
             known.update({t: np.int32(i).tobytes() for t, i in self.special.items()})
-        new = list({w for words in split for w in words if w not in known})
+        new = list(set().union(*split).difference(known))
         known.update(zip(new, self.merge_words(new)))
-        return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids, special tokens included."""
