@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
 from leafline.functions.vocab import CROPS, SETPOINT_LIMITS
-from leafline.operators import crop_model, farms, tabular
+from leafline.operators import attention, crop_model, farms, tabular, training
 from leafline.plans.sensors import latest_values
 from leafline.session import job_folder
 from leafline.sources.tables import read_table
@@ -178,3 +178,20 @@ def published_predictions(spark: SparkSession, tables_dir: str, state_dir: str |
     records = spark.read.parquet(folder).groupBy("farm_id").agg(
         F.max_by(F.struct("ai_output", "ts", "seq"), F.struct("ts", "seq")).alias("r"))
     return records.select("farm_id", "r.ai_output.predicted_crop", F.col("r.ts").alias("updated_ts"), F.col("r.seq").alias("updated_seq"))
+
+
+def explained_predictions(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predict every test sample's crop by sequential attention and tell which inputs counted.
+
+    The features and the preparation state are written below ``model_dir`` with
+    the fitted weights.
+    """
+    model_dir = model_dir or job_folder(spark, "attention_model")
+    table = training_table(spark, tables_dir, out_dir=model_dir)
+    labels = crop_model.CropPrep.from_json(spark.read.parquet(f"{model_dir}/prep").first()["prep"]).labels
+    train = table.where("split = 'train'").select(F.col("sample_id").cast("string").alias("path"), "features", "label_id")
+    params = attention.fit(train, len(table.first()["features"]), len(labels), model_dir)
+    training.save_weights(spark, params, f"{model_dir}/weights")
+    names = F.array(*[F.lit(name) for name in labels])
+    return attention.explain(
+        table.where("split = 'test'").withColumn("label", F.element_at(names, F.col("label_id") + 1)), params, labels, ["sample_id", "label"])
