@@ -21,8 +21,8 @@ from leafline.llm.word_hashes import slices, words_of
 WINDOW_WORDS = 13
 # A document is contaminated if at least one word in this many is hit.
 COVERAGE = 20
-# Item words in one automaton; more items are searched for in further passes.
-AUTOMATON_WORDS = 1_000_000
+# Item words in one automaton, which takes about 600 bytes for each in every worker; more items are searched for in further passes.
+AUTOMATON_WORDS = 300_000
 
 _FOUND = "struct<n_words: bigint, hits: array<struct<first: int, end: int>>, items: array<string>>"
 
