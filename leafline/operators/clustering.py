@@ -9,7 +9,7 @@ results are model-sized (clusters x width) and combined on the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,6 +103,85 @@ def kmeans_labels(
     return out, best_cost
 
 
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre of each row, and the squared distance to it."""
+    apart = (x**2).sum(axis=1)[:, None] - 2 * x @ centres.T + (centres**2).sum(axis=1)
+    best = apart.argmin(axis=1)
+    return best, np.maximum(apart[np.arange(len(x)), best], 0)
+
+
+def _spread_start(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Starting centres drawn far from each other: each by its squared distance to those before."""
+    chosen = [sample[rng.integers(len(sample))]]
+    while len(chosen) < k:
+        _, apart = _nearest(sample, np.stack(chosen))
+        chosen.append(sample[rng.choice(len(sample), p=apart / apart.sum()) if apart.sum() > 0 else rng.integers(len(sample))])
+    return np.stack(chosen)
+
+
+def kmeans_for_each(
+    points: DataFrame, ks: Sequence[int], starts: int = 10, seed: int = 42, col: str = "embedding", key: str = "path",
+    sample_rows: int = 2000, iterations: int = 50,
+) -> dict[int, np.ndarray]:
+    """The best centres of several k-means runs for each number of clusters.
+
+    All runs of all sizes go on side by side: each pass over the points serves
+    them all, and a task hands back one sum per centre.  Starts are drawn from
+    at most ``sample_rows`` points; every pass covers all points.
+    """
+    spark = points.sparkSession
+    rng = np.random.default_rng(seed)
+    sample = np.array([r[0] for r in points.orderBy(F.xxhash64(F.lit(seed), key), key).select(col).limit(sample_rows).collect()])
+    runs = {(k, i): _spread_start(sample, k, rng) for k in ks for i in range(starts)}
+    found: dict[tuple[int, int], tuple[float, np.ndarray]] = {}
+    for _ in range(iterations):
+        shared = spark.sparkContext.broadcast(runs)
+
+        def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = {run: [np.zeros(len(c)), np.zeros(c.shape), 0.0] for run, c in shared.value.items()}
+            for b in batches:
+                if not len(b):
+                    continue
+                x = np.stack(b[col].to_numpy())
+                for run, centres in shared.value.items():
+                    best, apart = _nearest(x, centres)
+                    member = (best[:, None] == np.arange(len(centres))).astype(float)
+                    for held, more in zip((0, 1, 2), (member.sum(axis=0), member.T @ x, apart.sum())):
+                        total[run][held] = total[run][held] + more
+            yield pd.DataFrame(
+                [(k, i, c, n[c], v[c], cost if c == 0 else 0.0) for (k, i), (n, v, cost) in total.items() for c in range(k)],
+                columns=["k", "run", "cluster", "n", "total", "cost"])
+
+        parts = points.select(col).mapInPandas(sums, "k int, run int, cluster int, n double, total array<double>, cost double")
+        rows = parts.groupBy("k", "run", "cluster").agg(
+            F.sum("n").alias("n"), Summarizer.sum(array_to_vector("total")).alias("total"), F.sum("cost").alias("cost")).collect()
+        moved: dict[tuple[int, int], np.ndarray] = {run: c.copy() for run, c in runs.items()}
+        cost, empty = dict.fromkeys(runs, 0.0), set()
+        for r in rows:
+            cost[r.k, r.run] += r.cost
+            if r.n:
+                moved[r.k, r.run][r.cluster] = r.total.toArray() / r.n
+            else:
+                empty.add((r.k, r.run))
+        shared.unpersist()
+        for run in runs:
+            found[run] = (np.inf if run in empty else cost[run], runs[run])
+        runs = {run: c for run, c in moved.items() if not np.allclose(c, runs[run], atol=1e-9)}
+        if not runs:
+            break
+    return {k: min((found[k, i] for i in range(starts)), key=lambda f: f[0])[1] for k in ks}
+
+
+def assign_clusters(points: DataFrame, centres: np.ndarray, col: str = "embedding", out: str = "cluster") -> DataFrame:
+    """Add the number of the nearest centre, ties to the first."""
+
+    @F.pandas_udf("int")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        return pd.Series(_nearest(np.stack(vectors.to_numpy()), centres)[0] if len(vectors) else [], dtype="int32")
+
+    return points.withColumn(out, nearest(col))
+
+
 def cluster_distribution(assignments: DataFrame, cluster: str = "cluster_id") -> DataFrame:
     """Count and percentage (2 places, ties to even) of rows per cluster."""
     counts = assignments.groupBy(cluster).agg(F.count(F.lit(1)).alias("image_count"))
@@ -148,6 +227,11 @@ def cluster_stats(df: DataFrame, col: str = "embedding", cluster: str = "cluster
     return ids, ClusterStats(sizes, centroids, sq)
 
 
+def within_dispersion(stats: ClusterStats) -> float:
+    """Summed squared distance of all points to their cluster's centroid."""
+    return max(float(np.sum(stats.sq_norms - stats.sizes * np.sum(stats.centroids ** 2, axis=1))), 0.0)
+
+
 def calinski_harabasz(stats: ClusterStats) -> float | None:
     """Between- over within-cluster dispersion; 1 when W = 0; None unless 2 <= k <= n-1."""
     n, k = stats.n, stats.k
@@ -155,8 +239,7 @@ def calinski_harabasz(stats: ClusterStats) -> float | None:
         return None
     overall = (stats.centroids * stats.sizes[:, None]).sum(axis=0) / n
     between = float(np.sum(stats.sizes * np.sum((stats.centroids - overall) ** 2, axis=1)))
-    within = float(np.sum(stats.sq_norms - stats.sizes * np.sum(stats.centroids ** 2, axis=1)))
-    within = max(within, 0.0)
+    within = within_dispersion(stats)
     if within == 0.0:
         return 1.0
     return (between / (k - 1)) / (within / (n - k))

@@ -124,3 +124,16 @@ def test_saved_standardizer_and_components_score_new_rows(spark, sf0001, scratch
     points = np.stack(reduced.reduced.to_numpy())
     np.testing.assert_allclose(points.mean(0), 0, atol=1e-9)
     np.testing.assert_allclose(points.var(0, ddof=1), pca.variance, rtol=1e-6)
+
+
+def test_cluster_counts_match_full_kmeans(spark, sf001, scratch):
+    rows = {r.k: r for r in clusters.cluster_count_scores(spark, sf001, out_dir=f"{scratch}/out").collect()}
+    points = spark.read.parquet(f"{scratch}/out/points")
+    n, total = points.count(), float(sum((np.stack([r.embedding for r in points.collect()]) ** 2).ravel()))
+    assert sorted(rows) == list(range(2, 11))
+    for k in (3, 7):
+        assert rows[k].within_ss <= 1.02 * clustering.kmeans_labels(points, k=k, starts=5)[1]
+    for k, r in rows.items():
+        assert np.isclose(r.calinski_harabasz, ((total - r.within_ss) / (k - 1)) / (r.within_ss / (n - k)))
+    centres = training.load_weights(spark, f"{scratch}/out/centres")["k=4"]
+    assert clustering.assign_clusters(points, centres).select("cluster").distinct().count() == 4
