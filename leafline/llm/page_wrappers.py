@@ -118,13 +118,27 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if path and (path[-1][0] in ends or path[-1][0] == "p" and name in _BLOCKS):
             leave()
         names = " ".join(" ".join(map("".join, _NAMES.findall(match.group(4)))).split()) if match.group(4) else ""
-        names = _NUMBERED.sub("0", names)
-        path.append((name, _below(path[-1][1] if path else (), f"{name} {names}".strip())))
+        path.append((name, _below(path[-1][1] if path else (), _label(name, _NUMBERED.sub("0", names)))))
         opened[name] += 1
     if (done := block()) is not None:
         yield done
 
 
+@lru_cache(maxsize=100_000)
+def _label(name: str, names: str) -> str:
+    """An element's name with the words that tell where on a site it stands.
+
+    A page has one body, and every marked article counts, so their further words
+    tell nothing; on many sites they list the tags and categories of one page.
+    """
+    label = f"{name} {names}".strip()
+    if name in ("html", "body"):
+        return name
+    if is_article(label) and not is_aside(label):
+        return " ".join([name, *sorted({"article", "main"}.intersection(names.split()))])
+    return label
+
+
 def _below(path: tuple[str, ...], label: str) -> tuple[str, ...]:
     """The path of an element with this label inside ``path``."""
     if path and is_aside(path[-1]):
