@@ -176,7 +176,7 @@ def score(spark: SparkSession, df: DataFrame, params: dict, sensors: int = 7, ke
 
 def fit(
     spark: SparkSession, train: DataFrame, val: DataFrame, width: int, out_dir: str, epochs: int = 20, lr: float = 1e-3,
-    seed: int = 42, classes: int = 7, sensors: int = 7, batch: int = 32, group_rows: int = 100_000,
+    seed: int = 42, classes: int = 7, sensors: int = 7, batch: int = 32, group_rows: int = 2000,
     augment: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> tuple[dict, int, list[tuple]]:
     """Train the heads; keep the epoch with the best validation accuracy (earliest on ties).

@@ -8,6 +8,8 @@ independent checks in the test suite.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,16 +78,25 @@ IMPUTE_MODE_SQL = f"WITH {_MODE_CTES} SELECT sample_id, {_MODE_FILLS} FROM crop_
 _IMPUTED = f"{_MODE_CTES}, imputed AS (SELECT sample_id, label, {_MODE_FILLS} FROM crop_samples)"
 
 
+def _save_state(spark: SparkSession, state: str, folder: str) -> None:
+    """Write a fitted state, one line of JSON, to a new folder."""
+    spark.createDataFrame([(state,)], "state string").coalesce(1).write.text(folder)
+
+
 def _imputed_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = read_table(spark, tables_dir, "crop_samples")
     return tabular.impute_mode(samples, tabular.fit_modes(samples, CROP_CATEGORICALS))
 
 
-def crop_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Codes 0..k-1 of the imputed categoricals and the label, by sorted value."""
+def crop_codes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Codes 0..k-1 of the imputed categoricals and the label, by sorted value.
+
+    The dictionaries are written to ``out_dir`` as JSON, to code new rows alike.
+    """
     imputed = _imputed_categoricals(spark, tables_dir)
     cols = [*CROP_CATEGORICALS, CROP_LABEL]
     codes = tabular.fit_codes(imputed, cols)
+    _save_state(spark, json.dumps(codes), out_dir or job_folder(spark, "crop_codes"))
     return tabular.encode_labels(spark, imputed, codes).select("sample_id", *[c + "_code" for c in cols])
 
 
@@ -121,10 +132,14 @@ def crop_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.select("sample_id", "features", "label_code")
 
 
-def crop_quantile_scores(spark: SparkSession, tables_dir: str, approximate: bool = False) -> DataFrame:
-    """Each numeric mapped through its empirical CDF onto the normal scale."""
+def crop_quantile_scores(spark: SparkSession, tables_dir: str, approximate: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Each numeric mapped through its empirical CDF onto the normal scale.
+
+    The knots are written to ``out_dir``; ``QuantileModel.from_json`` reads them back.
+    """
     samples = load_crop_samples(spark, tables_dir)
     model = tabular.fit_quantiles(samples, CROP_NUMERICS, approximate=approximate)
+    _save_state(spark, model.to_json(), out_dir or job_folder(spark, "crop_knots"))
     return tabular.quantile_normalize(samples, model).select("sample_id", *CROP_NUMERICS)
 
 

@@ -35,6 +35,7 @@ def kept(spark, sf0001, tmp_path_factory):
         trays.start_windows(spark, root).awaitTermination()
         trays.start_values(spark, f"{root}/packets", root).awaitTermination()
         trays.start_history(spark, root).awaitTermination()
+        trays.start_control(spark, root, sensors.farm_setpoints_by_tray(spark, sf0001)).awaitTermination()
     return root
 
 
@@ -61,6 +62,10 @@ def test_values_and_history_are_corrected(spark, sf0001, kept):
     _same(trays.hourly_history(spark, kept), sensors.sensor_history(spark, sf0001))
 
 
+def test_integrals_go_on_after_a_restart(spark, sf0001, kept):
+    _same(trays.control_signal(spark, kept, **sensors.PI_GAINS), sensors.tray_pi_signal(spark, sf0001))
+
+
 def test_jobs_over_the_table_folder(spark, sf0001, scratch):
     _same(live.dashboard_state(spark, sf0001, scratch), sensors.dashboard_state(spark, sf0001))
     _same(live.frames_with_readings(spark, sf0001, scratch), sensors.frames_with_readings(spark, sf0001))
