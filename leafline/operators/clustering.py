@@ -257,8 +257,9 @@ def mean_distance_to_centroid(
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c = cents.value
         for b in batches:
-            d = [float(np.linalg.norm(np.asarray(v) - c[cid])) for v, cid in zip(b[col], b[cluster])]
-            yield pd.DataFrame({cluster: b[cluster], "d": d})
+            if len(b):
+                apart = np.stack(b[col].to_numpy()) - np.stack([c[cid] for cid in b[cluster]])
+                yield pd.DataFrame({cluster: b[cluster], "d": np.linalg.norm(apart, axis=1)})
 
     schema = T.StructType([df.schema[cluster], T.StructField("d", T.DoubleType())])
     rows = df.select(col, cluster).mapInPandas(fn, schema).groupBy(cluster).agg(F.avg("d").alias("s")).collect()

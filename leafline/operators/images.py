@@ -41,11 +41,11 @@ def as_bgr(height: int, width: int, pixels: bytes) -> np.ndarray:
 
 def map_images(
     images: DataFrame,
-    fn: Callable[[str, np.ndarray], dict],
+    fn: Callable[[str, np.ndarray], dict | list[dict]],
     schema: T.StructType | str,
     extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply ``fn(path, bgr)`` to every image; it returns one output row as a dict."""
+    """Apply ``fn(path, bgr)`` to every image; it returns one output row as a dict, or a list of them."""
     cols = ["path", "height", "width", "pixels", *extra]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,8 +54,8 @@ def map_images(
             for rec in batch.itertuples(index=False):
                 bgr = as_bgr(rec.height, rec.width, rec.pixels)
                 row = fn(rec.path, bgr, *[getattr(rec, e) for e in extra]) if extra else fn(rec.path, bgr)
-                rows.append(row)
-                if len(rows) == _ROWS_OUT:
+                rows += row if isinstance(row, list) else [row]
+                if len(rows) >= _ROWS_OUT:
                     yield pd.DataFrame(rows, columns=names)
                     rows = []
             yield pd.DataFrame(rows, columns=names)
@@ -262,15 +262,14 @@ def segment_leaves(images: DataFrame) -> DataFrame:
     return map_images(images, fn, SEGMENTED_SCHEMA)
 
 
-def write_segmented(images: DataFrame, folder: str, keep: DataFrame | None = None) -> DataFrame:
+def write_segmented(images: DataFrame, folder: str, add: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Segment images once for repeated use, spread over at least as many files as there are cores.
 
-    Columns of ``keep`` are joined by path.  The files of small images would
-    otherwise be read back by few tasks, though each image takes long to process.
+    ``add`` may add columns first, such as labels from the path.  The files of
+    small images would otherwise be read back by few tasks, though each image
+    takes long to process.
     """
-    segmented = segment_leaves(images)
-    if keep is not None:
-        segmented = segmented.join(keep, "path")
+    segmented = add(segment_leaves(images))
     spark = images.sparkSession
     segmented.repartition(spark.sparkContext.defaultParallelism, "path").write.parquet(folder)
     return spark.read.parquet(folder)

@@ -86,8 +86,9 @@ def train_health_classifier(spark: SparkSession, tables_dir: str, epochs: int =
     """
     out_dir = out_dir or job_folder(spark, "health_classifier")
     labeled = leaf_archive.labeled_files(read_table(spark, tables_dir, "leaf_files"))
-    classes = labeled.select("path", "split", "label_id", F.col("intensity").cast("double").alias("intensity"))
-    segmented = images.write_segmented(leaf_archive.decoded_images(labeled), f"{out_dir}/segmented", classes)
+    segmented = images.write_segmented(
+        leaf_archive.decoded_images(labeled), f"{out_dir}/segmented",
+        lambda rows: leaf_archive.with_folder_labels(rows).withColumn("intensity", F.lit(0.5)))
 
     def encoded(rows: DataFrame, epoch: int | None = None) -> DataFrame:
         def fn(path, bgr, label_id, intensity):

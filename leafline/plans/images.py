@@ -178,8 +178,7 @@ def augmented_training_images(spark: SparkSession, tables_dir: str, seed: int =
     """One random 224 x 224 view of every segmented training image for each epoch, with its class."""
     train = leaf_archive.labeled_files(_files(spark, tables_dir)).where("split = 'train'")
     segmented = images.segment_leaves(leaf_archive.decoded_images(train))
-    views = augmentation.augment_training(segmented.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs)))), seed)
-    return views.join(train.select("path", "label", "label_id"), "path")
+    return leaf_archive.with_folder_labels(augmentation.augment_training(segmented, seed, epochs)).drop("split")
 
 
 def resize_report(spark: SparkSession, tables_dir: str, size: int = 224) -> DataFrame:
