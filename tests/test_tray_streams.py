@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
 from leafline.operators import farms
+from leafline.operators import sensors as operators
 from leafline.plans import live, sensors
 from leafline.sources.tables import read_table
 from leafline.streaming import trays, upserts
@@ -88,6 +89,29 @@ def test_farm_documents_follow_selections_and_sensors(spark, sf0001, scratch):
         assert row.ph == newest.get(row.farm_id, stored.sensors and stored.sensors.ph if stored else 0.0)
 
 
+@pytest.fixture(scope="module")
+def many_trays(spark, tmp_path_factory):
+    """Streams over one packet and one frame of each of 500 trays, all of one day."""
+    root = str(tmp_path_factory.mktemp("many"))
+    ids = spark.range(500).select(F.col("id").alias("tray_id"), F.lit(1).cast("long").alias("seq"), F.timestamp_seconds(F.lit(90000) + F.col("id")).alias("ts"))
+    ids.select("tray_id", "seq", F.col("ts").alias("device_ts"), F.col("ts").alias("received_at"), F.lit('{"ph": 6.5}').alias("payload")).write.parquet(f"{root}/packets")
+    ids.select(F.col("tray_id").alias("frame_id"), "tray_id", "ts", "seq", F.lit(None).cast("array<double>").alias("neural_probs"),
+               F.lit("a").alias("model_version")).write.parquet(f"{root}/frames")
+    trays.start_readings(spark, f"{root}/packets", root).awaitTermination()
+    trays.start_diagnoses(spark, f"{root}/packets", f"{root}/frames", root).awaitTermination()
+    trays.start_windows(spark, root).awaitTermination()
+    setpoints = ids.select("tray_id", *[F.lit(6.0).alias(v) for v in operators.CONTROL_VARIABLES])
+    trays.start_control(spark, root, setpoints).awaitTermination()
+    return root
+
+
+@pytest.mark.parametrize("query", ["windows"])
+def test_trays_of_a_day_share_their_state(spark, many_trays, query):
+    assert spark.read.parquet(f"{many_trays}/{query}/table").count() == (0 if query == "windows" else 500)
+    held = spark.read.format("statestore").load(f"{many_trays}/{query}/checkpoint").selectExpr("key.day").groupBy("day").count()
+    assert held.count() and held.where(F.col("count") > trays.TRAY_GROUPS).isEmpty()
+
+
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
 def test_health_episodes(spark, request, tables):
     folder = request.getfixturevalue(tables)
