@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +114,13 @@ def test_trays_of_a_day_share_their_state(spark, many_trays, query):
     assert held.count() and held.where(F.col("count") > trays.TRAY_GROUPS).isEmpty()
 
 
+def test_history_keeps_no_state(spark, many_trays):
+    trays.start_history(spark, many_trays).awaitTermination()
+    rows = trays.hourly_history(spark, many_trays).collect()
+    assert len(rows) == 500 and {(r.variable, r.n, r.mean) for r in rows} == {("ph", 1, 6.5)}
+    assert not os.path.exists(f"{many_trays}/history/checkpoint/state")
+
+
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
 def test_health_episodes(spark, request, tables):
     folder = request.getfixturevalue(tables)
