@@ -107,7 +107,7 @@ def many_trays(spark, tmp_path_factory):
     return root
 
 
-@pytest.mark.parametrize("query", ["windows", "readings", "diagnoses"])
+@pytest.mark.parametrize("query", ["windows", "readings", "diagnoses", "control"])
 def test_trays_of_a_day_share_their_state(spark, many_trays, query):
     assert spark.read.parquet(f"{many_trays}/{query}/table").count() == (0 if query == "windows" else 500)
     held = spark.read.format("statestore").load(f"{many_trays}/{query}/checkpoint").selectExpr("key.day").groupBy("day").count()
