@@ -96,3 +96,9 @@ def test_training_without_rows_keeps_the_weights(spark, scratch):
     empty = spark.createDataFrame([], "path string, x double")
     out = training.train_epoch(empty, weights, lambda p, b: (0.0, p), f"{scratch}/log", 1)
     assert np.array_equal(out["w"], weights["w"])
+
+
+@pytest.mark.parametrize("size", [1, 9, 60])
+def test_blur_in_parts(size):
+    img = augmentation.draw(size).random((size, size, 3))
+    np.testing.assert_allclose(augmentation.blur(img, 1.5, rows=7), augmentation.blur(img, 1.5, rows=size), atol=1e-12)
