@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Observation
 
@@ -152,3 +153,9 @@ def test_every_image_file_is_decoded_or_listed_as_broken(spark, sf0001):
     assert counts.get == {"decoded": len(decoded), "failed": len(broken)}
     files = {r["path"] for r in duck("SELECT path FROM leaf_files WHERE regexp_matches(lower(path), '[.](png|jpe?g)$')", sf0001)}
     assert not broken & decoded and broken | decoded == files
+
+
+def test_large_batches_are_decoded_in_pieces():
+    batch = pd.DataFrame({"path": [f"{i}.png" for i in range(1200)], "content": [b"no image"] * 1200})
+    decoded = list(leaf_archive._decode_batches(iter([batch])))
+    assert max(map(len, decoded)) <= 500 and pd.concat(decoded)["path"].tolist() == batch["path"].tolist()
