@@ -137,3 +137,18 @@ def test_cluster_counts_match_full_kmeans(spark, sf001, scratch):
         assert np.isclose(r.calinski_harabasz, ((total - r.within_ss) / (k - 1)) / (r.within_ss / (n - k)))
     centres = training.load_weights(spark, f"{scratch}/out/centres")["k=4"]
     assert clustering.assign_clusters(points, centres).select("cluster").distinct().count() == 4
+
+
+def test_exact_silhouette_sends_each_point_to_few_blocks(spark):
+    assert clustering.point_blocks(90_000) == clustering.point_blocks(900) == 8 and clustering.point_blocks(240_000) == 20
+    rng = np.random.default_rng(5)
+    points, cluster = rng.normal(size=(90, 3)), rng.integers(0, 3, 90)
+    apart = np.linalg.norm(points[:, None] - points[None], axis=2)
+    scores = []
+    for i in range(90):
+        means = [apart[i, cluster == c].sum() / ((cluster == c).sum() - (c == cluster[i])) for c in range(3)]
+        own, other = means[cluster[i]], min(m for c, m in enumerate(means) if c != cluster[i])
+        scores.append((other - own) / max(own, other))
+    rows = spark.createDataFrame([(str(i), int(c), p.tolist()) for i, (c, p) in enumerate(zip(cluster, points))], "path string, cluster int, embedding array<double>")
+    for block in (7, 12_000):
+        assert clustering.silhouette_exact(spark, rows, block=block) == (90, 3, pytest.approx(np.mean(scores), abs=1e-6))
