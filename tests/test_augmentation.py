@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import colorsys
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -102,3 +103,12 @@ def test_training_without_rows_keeps_the_weights(spark, scratch):
 def test_blur_in_parts(size):
     img = augmentation.draw(size).random((size, size, 3))
     np.testing.assert_allclose(augmentation.blur(img, 1.5, rows=7), augmentation.blur(img, 1.5, rows=size), atol=1e-12)
+
+
+def test_hue_shift_needs_little_memory_beside_its_result():
+    img = np.random.default_rng(0).random((224, 224, 3))
+    tracemalloc.start()
+    augmentation.shift_hue(img, 0.1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * img.nbytes
