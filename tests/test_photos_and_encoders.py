@@ -98,3 +98,13 @@ def test_the_usual_fusion_weight_gives_the_usual_diagnoses(spark, sf0001):
     weights = {r.camera_percent: r for r in health.fusion_weight_accuracy(spark, sf0001).collect()}
     usual = health.fused_diagnosis_accuracy(spark, sf0001).agg(F.sum("diagnosis_correct"), F.sum("frames")).first()
     assert len(weights) == 11 and (weights[70].correct, weights[70].frames) == tuple(usual)
+
+
+def test_pixels_are_laid_out_once_for_all_encoders(monkeypatch):
+    rng, calls, patches = np.random.default_rng(0), [], encoder.patches
+    rows = [{"kernels_1": rng.normal(size=216), "bias_1": rng.normal(size=8), "kernels_2": rng.normal(size=1152), "bias_2": rng.normal(size=16)} for _ in range(3)]
+    stack = rng.integers(0, 256, (2, 9, 7, 3)).astype(np.uint8)
+    alone = [encoder.saved_encoders([row])(stack)[0] for row in rows]
+    monkeypatch.setattr(encoder, "patches", lambda images: calls.append(images.shape[-1]) or patches(images))
+    np.testing.assert_allclose(encoder.saved_encoders(rows)(stack), alone)
+    assert calls == [3, 8, 8, 8]
