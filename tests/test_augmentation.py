@@ -7,9 +7,11 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from leafline.operators import augmentation, contrastive, images, training
 from leafline.plans import health_model, pseudo_labels
+from leafline.plans import images as plans
 
 
 def _leaf(size: int = 30) -> np.ndarray:
@@ -112,3 +114,7 @@ def test_hue_shift_needs_little_memory_beside_its_result():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 2 * img.nbytes
+
+
+def test_training_views_are_drawn_by_several_tasks(spark, sf0001):
+    assert plans.augmented_training_images(spark, sf0001, epochs=1).select(F.spark_partition_id()).distinct().count() > 1
