@@ -152,3 +152,13 @@ def test_exact_silhouette_sends_each_point_to_few_blocks(spark):
     rows = spark.createDataFrame([(str(i), int(c), p.tolist()) for i, (c, p) in enumerate(zip(cluster, points))], "path string, cluster int, embedding array<double>")
     for block in (7, 12_000):
         assert clustering.silhouette_exact(spark, rows, block=block) == (90, 3, pytest.approx(np.mean(scores), abs=1e-6))
+
+
+def test_vectors_of_several_pieces_stay_whole_and_in_order(spark):
+    values = np.arange(1201.0)
+    points = _points(spark, [([v, 5.0], 0) for v in values]).coalesce(1)
+    model = clustering.fit_standardizer(points)
+    scaled = clustering.assign_clusters(clustering.standardize(points, model), np.array([[-1.0, 0.0], [1.0, 0.0]])).collect()
+    expected = (values - values.mean()) / values.std()
+    np.testing.assert_allclose([r.embedding for r in scaled], np.stack([expected, 0 * expected], axis=1), atol=1e-12)
+    assert [r.cluster for r in scaled] == [int(v > 600) for v in values]
