@@ -114,6 +114,11 @@ def test_trays_of_a_day_share_their_state(spark, many_trays, query):
     assert held.count() and held.where(F.col("count") > trays.TRAY_GROUPS).isEmpty()
 
 
+def test_diagnoses_hold_no_rows_in_their_state(spark, many_trays):
+    held = spark.read.format("statestore").load(f"{many_trays}/diagnoses/checkpoint").selectExpr("value.*")
+    assert [kind for _, kind in held.dtypes] == ["bigint"]
+
+
 def test_history_keeps_no_state(spark, many_trays):
     trays.start_history(spark, many_trays).awaitTermination()
     rows = trays.hourly_history(spark, many_trays).collect()
