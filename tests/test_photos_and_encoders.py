@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck
 from leafline.functions.jpeg import JpegError, decode_jpeg
 from leafline.functions.vocab import HEALTH_CLASSES
-from leafline.operators import encoder, evaluation
+from leafline.operators import clustering, encoder, evaluation
 from leafline.plans import crops, health, health_model, images, pseudo_labels, sensors
 from leafline.sources.tables import read_table
 
@@ -78,6 +78,18 @@ def test_encoders_differ_and_can_be_compared(spark, sf0001):
     assert len(rows) == 2 and all(r.accuracy is None or 0 <= r.accuracy <= 1 for r in rows)
 
 
+def test_encoders_are_scored_together_as_one_by_one(spark):
+    rng = np.random.default_rng(3)
+    rows = [(e, f"{i}", int(i % 3), [float(v) for v in rng.normal(i % 3, 1 + e, 4)]) for e in (0, 1) for i in range(40)]
+    points = spark.createDataFrame([*rows, (1, "alone", 5, [9.0] * 4)], "encoder_id long, path string, cluster int, embedding array<double>")
+    scaled = clustering.standardize_each(points, "encoder_id").persist()
+    together = clustering.silhouette_of_each(scaled, "encoder_id", clustering.stats_of_each(scaled, "encoder_id"), block=15)
+    for encoder in (0, 1):
+        one = points.where(F.col("encoder_id") == encoder)
+        one = clustering.standardize(one, clustering.fit_standardizer(one))
+        assert math.isclose(together[encoder], clustering.silhouette_exact(spark, one)[2], rel_tol=1e-9)
+
+
 def test_live_frames_are_mostly_diagnosed_rightly(spark, sf001):
     rows = health_model.live_frame_diagnoses(spark, sf001).persist()
     assert rows.count() == read_table(spark, sf001, "frame_embeddings").where("embedding IS NOT NULL").count()
