@@ -119,6 +119,11 @@ def test_diagnoses_hold_no_rows_in_their_state(spark, many_trays):
     assert [kind for _, kind in held.dtypes] == ["bigint"]
 
 
+def test_readings_hold_no_rows_in_their_state(spark, many_trays):
+    held = spark.read.format("statestore").load(f"{many_trays}/readings/checkpoint").selectExpr("value.*")
+    assert [kind for _, kind in held.dtypes] == ["bigint"]
+
+
 def test_history_keeps_no_state(spark, many_trays):
     trays.start_history(spark, many_trays).awaitTermination()
     rows = trays.hourly_history(spark, many_trays).collect()
