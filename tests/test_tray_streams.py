@@ -119,11 +119,28 @@ def test_diagnoses_hold_no_rows_in_their_state(spark, many_trays):
     assert [kind for _, kind in held.dtypes] == ["bigint"]
 
 
-def test_readings_hold_no_rows_in_their_state(spark, many_trays):
-    held = spark.read.format("statestore").load(f"{many_trays}/readings/checkpoint").selectExpr("value.*")
+@pytest.mark.parametrize("query", ["readings", "control"])
+def test_readings_and_integrals_hold_no_rows_in_their_state(spark, many_trays, query):
+    held = spark.read.format("statestore").load(f"{many_trays}/{query}/checkpoint").selectExpr("value.*")
     assert [kind for _, kind in held.dtypes] == ["bigint"]
 
 
+def test_later_readings_continue_a_day(spark, scratch):
+    """A copy of a stored packet adds nothing, and errors stay as found when set-points change."""
+    def follow(rows, wanted):
+        packets = spark.createDataFrame(rows, "tray_id long, seq long, at long, value double").selectExpr(
+            "tray_id", "seq", "timestamp_seconds(at) AS device_ts", "timestamp_seconds(at + seq) AS received_at", "to_json(struct(value AS ph)) AS payload")
+        packets.coalesce(1).write.mode("append").parquet(f"{scratch}/packets")
+        trays.start_readings(spark, f"{scratch}/packets", scratch).awaitTermination()
+        setpoints = spark.createDataFrame([(1,)], "tray_id long").select("tray_id", *[F.lit(wanted).alias(v) for v in operators.CONTROL_VARIABLES])
+        trays.start_control(spark, scratch, setpoints).awaitTermination()
+        return sorted((r.seq, r.error, r.integral) for r in trays.control_signal(spark, scratch, 2.0, 0.5).collect())
+
+    assert follow([(1, 1, 90000, 5.0), (1, 2, 90001, 5.0)], 6.0) == [(1, 1.0, 0.0), (2, 1.0, 1.0)]
+    assert follow([(1, 2, 90001, 5.0), (1, 3, 90003, 6.0)], 7.0) == [(1, 1.0, 0.0), (2, 1.0, 1.0), (3, 1.0, 3.0)]
+    assert trays.readings(spark, scratch).count() == 3
+
+
 def test_history_keeps_no_state(spark, many_trays):
     trays.start_history(spark, many_trays).awaitTermination()
     rows = trays.hourly_history(spark, many_trays).collect()
